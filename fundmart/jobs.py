@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import cleaning, reports, star
+from fundmart.plans import approx, cleaning, flows, holdings, navs, performance, reports, star
 from fundmart.sources import load_feed, load_feeds
 
 
@@ -186,3 +186,181 @@ def nav_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-to-last NAV growth per fund."""
     s = _star(spark, data_dir)
     return reports.nav_growth(s.fact_nav, s.dim_fund)
+
+
+# --- transaction analytics ---------------------------------------------------
+
+def _clean_txn(spark: SparkSession, data_dir: str, with_lineage: bool = False) -> DataFrame:
+    feed = _cleaned(spark, data_dir, "investor_transactions")["investor_transactions"]
+    return feed.clean(with_lineage=with_lineage)
+
+
+def _clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cleaned(spark, data_dir, "nav_history")["nav_history"].clean()
+
+
+def _clean_perf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"].clean()
+
+
+def monthly_net_flows_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly inflow, outflow and net flow per fund."""
+    return flows.monthly_net_flows_by_fund(_clean_txn(spark, data_dir))
+
+
+def investor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One activity profile per investor."""
+    return flows.investor_activity_summary(_clean_txn(spark, data_dir))
+
+
+def sip_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SIP retention by cohort month."""
+    return flows.sip_cohort_retention(_clean_txn(spark, data_dir))
+
+
+def top_investors_by_invested_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred largest investors by money put in."""
+    return flows.top_investors_by_invested_amount(_clean_txn(spark, data_dir))
+
+
+def monthly_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts and amounts per transaction type."""
+    return flows.monthly_type_pivot(_clean_txn(spark, data_dir))
+
+
+def kyc_exposure_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money per state by KYC status."""
+    return flows.kyc_exposure_by_state(_clean_txn(spark, data_dir))
+
+
+def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids sent more than once."""
+    return flows.duplicate_transaction_report(load_feed(spark, data_dir, "investor_transactions"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late arrivals per trade month."""
+    return flows.late_arrival_report(_clean_txn(spark, data_dir, with_lineage=True))
+
+
+def redemption_ratio_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions against purchases per fund."""
+    return flows.redemption_ratio_by_fund(_clean_txn(spark, data_dir))
+
+
+# --- price analytics -----------------------------------------------------------
+
+def daily_nav_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day NAV returns."""
+    return navs.daily_nav_returns(_clean_nav(spark, data_dir))
+
+
+def rolling_nav_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 20-return volatility."""
+    return navs.rolling_nav_volatility(navs.daily_nav_returns(_clean_nav(spark, data_dir)))
+
+
+def max_drawdown_per_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest peak-to-trough fall per fund."""
+    return navs.max_drawdown_per_fund(_clean_nav(spark, data_dir))
+
+
+def month_end_nav_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last NAV per fund and month."""
+    return navs.month_end_nav_snapshot(_clean_nav(spark, data_dir))
+
+
+def monthly_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month returns from month-end prices."""
+    return navs.monthly_fund_returns(navs.month_end_nav_snapshot(_clean_nav(spark, data_dir)))
+
+
+def nav_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing weekdays and weekend prices per fund."""
+    return navs.nav_calendar_gaps(_clean_nav(spark, data_dir))
+
+
+def nav_trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-linear NAV trend per fund."""
+    return navs.nav_trend_regression(_clean_nav(spark, data_dir))
+
+
+# --- performance analytics ---------------------------------------------------------
+
+def fund_house_aum_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund house AUM shares on the latest period."""
+    return performance.fund_house_aum_share(_clean_perf(spark, data_dir),
+                                            load_feed(spark, data_dir, "fund_master"))
+
+
+def category_monthly_aum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUM and expense ratio per category and period."""
+    return performance.category_monthly_aum(_clean_perf(spark, data_dir),
+                                            load_feed(spark, data_dir, "fund_master"))
+
+
+def performance_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged performance rows per period."""
+    return performance.performance_flag_summary(_clean_perf(spark, data_dir))
+
+
+def category_return_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds ranked within category by latest one-year return."""
+    return performance.category_return_rank(_clean_perf(spark, data_dir),
+                                            load_feed(spark, data_dir, "fund_master"))
+
+
+def aum_month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUM change between reported months."""
+    return performance.aum_month_over_month_growth(_clean_perf(spark, data_dir))
+
+
+def aum_forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear-trend AUM forecast per fund."""
+    return performance.aum_forecast_next_month(_clean_perf(spark, data_dir))
+
+
+def reported_vs_nav_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported against NAV-implied one-year returns."""
+    return performance.reported_vs_nav_return_gap(_clean_perf(spark, data_dir),
+                                                  _clean_nav(spark, data_dir))
+
+
+# --- holdings ------------------------------------------------------------------------
+
+def investor_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and value per investor and fund."""
+    return holdings.investor_holdings_value(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+
+
+def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money-weighted annual return per investor."""
+    return holdings.investor_xirr(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+
+
+# --- approximate answers -------------------------------------------------------------
+
+def approx_distinct_investors_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct investors per fund."""
+    return approx.approx_distinct_investors_by_fund(_clean_txn(spark, data_dir))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount quantiles per type."""
+    return approx.approx_amount_quantiles_by_type(_clean_txn(spark, data_dir))
+
+
+def approx_heavy_hitter_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds with at least one percent of transactions."""
+    return approx.approx_heavy_hitter_funds(_clean_txn(spark, data_dir))
+
+
+def approx_median_nav_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median NAV per category and month."""
+    return approx.approx_median_nav_by_category_month(_clean_nav(spark, data_dir),
+                                                      load_feed(spark, data_dir, "fund_master"))
+
+
+def sampled_sip_total_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly SIP totals estimated from a ten percent sample."""
+    return approx.sampled_sip_total_estimate(_clean_txn(spark, data_dir))
