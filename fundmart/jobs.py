@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import approx, cleaning, flows, holdings, navs, performance, reports, star
+from fundmart import storage
+from fundmart.plans import (
+    approx, cleaning, flows, holdings, merge, navs, performance, reports, star, warehouse,
+)
 from fundmart.sources import load_feed, load_feeds
 
 
@@ -364,3 +367,52 @@ def approx_median_nav_by_category_month(spark: SparkSession, data_dir: str) -> D
 def sampled_sip_total_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly SIP totals estimated from a ten percent sample."""
     return approx.sampled_sip_total_estimate(_clean_txn(spark, data_dir))
+
+
+# --- stored outputs ------------------------------------------------------------
+
+def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    import hashlib
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return storage.job_folder(spark, job, tag)
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and replace the six star tables together; their row counts."""
+    master = load_feed(spark, data_dir, "fund_master")
+    _, counts = warehouse.load_star(spark, master, _cleaned(spark, data_dir),
+                                    _folder(spark, "star", data_dir))
+    return counts
+
+
+def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then compare source and loaded row counts."""
+    master = load_feed(spark, data_dir, "fund_master")
+    cleaned = _cleaned(spark, data_dir)
+    version, _ = warehouse.load_star(spark, master, cleaned, _folder(spark, "star", data_dir))
+    return warehouse.reconcile(spark, master, cleaned, version)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from raw feeds to stored reports."""
+    return warehouse.refresh(spark, load_feeds(spark, data_dir), _folder(spark, "warehouse", data_dir))
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean feeds through headered CSV and back."""
+    folder = storage.job_folder(spark, "csv_round_trip")
+    return warehouse.csv_round_trip(spark, _cleaned(spark, data_dir), folder)
+
+
+def star_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star tables through storage and SQL views and back."""
+    master = load_feed(spark, data_dir, "fund_master")
+    folder = storage.job_folder(spark, "star_round_trip")
+    return warehouse.star_round_trip(spark, master, _cleaned(spark, data_dir), folder)
+
+
+def incremental_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed's daily arrival batches into a fresh clean table."""
+    folder = storage.job_folder(spark, "transactions_merge")
+    raw = load_feed(spark, data_dir, "investor_transactions")
+    return merge.merge_daily_batches(spark, folder, raw, batches_per_run=200)

@@ -125,6 +125,24 @@ def tag_nav(raw: DataFrame) -> CleanedFeed:
                        ("amfi_code", "scheme_name", "nav_date", "nav"), ("line_no",), metrics)
 
 
+def validate_transactions(raw: DataFrame) -> DataFrame:
+    """Row-level transaction rules, with no shuffle: adds the canonical
+    ``__type`` and ``__kyc``, the parsed ``__date``, the first failed rule
+    ``__early`` (null when the row passes) and ``__survives``."""
+    df = raw.withColumns({
+        "__type": standardize("transaction_type", TRANSACTION_TYPES),
+        "__kyc": standardize("kyc_status", KYC_STATUSES),
+        "__date": parse_mixed_date("transaction_date"),
+        "__amount": nan_to_null("amount"),
+    })
+    early = (F.when(F.col("__type").isNull(), "unmapped_type")
+             .when(F.col("__kyc").isNull(), "unmapped_kyc")
+             .when(F.col("__date").isNull(), "bad_date")
+             .when(F.col("__amount").isNull(), "missing_amount")
+             .when(F.col("__amount") <= 0, "invalid_amount"))
+    return df.withColumn("__early", early).withColumn("__survives", F.col("__early").isNull())
+
+
 def tag_transactions(raw: DataFrame) -> CleanedFeed:
     """Transactions: type, KYC, date and amount rules, then first per id.
 
@@ -132,17 +150,7 @@ def tag_transactions(raw: DataFrame) -> CleanedFeed:
     KYC, bad date, missing amount (null or NaN), amount at most 0. Among the
     survivors the smallest ``line_no`` per ``transaction_id`` is kept. The
     row-level rules need no shuffle; only the id window exchanges rows."""
-    ttype = standardize("transaction_type", TRANSACTION_TYPES)
-    kyc = standardize("kyc_status", KYC_STATUSES)
-    tdate = parse_mixed_date("transaction_date")
-    amount = nan_to_null("amount")
-    df = raw.withColumns({"__type": ttype, "__kyc": kyc, "__date": tdate, "__amount": amount})
-    early = (F.when(F.col("__type").isNull(), "unmapped_type")
-             .when(F.col("__kyc").isNull(), "unmapped_kyc")
-             .when(F.col("__date").isNull(), "bad_date")
-             .when(F.col("__amount").isNull(), "missing_amount")
-             .when(F.col("__amount") <= 0, "invalid_amount"))
-    df = df.withColumn("__early", early).withColumn("__survives", F.col("__early").isNull())
+    df = validate_transactions(raw)
     dup_w = Window.partitionBy("transaction_id", "__survives").orderBy("line_no")
     reason = F.coalesce(F.col("__early"), F.when(F.row_number().over(dup_w) > 1, F.lit("duplicate")))
     tagged = df.select(

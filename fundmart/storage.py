@@ -30,3 +30,58 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     Without ``run_id`` each call gets a fresh folder, so concurrent or
     repeated runs never write into each other's files."""
     return f"{storage_root(spark)}/fundmart/{job}/{run_id or uuid.uuid4().hex}"
+
+
+# --- versioned folders ---------------------------------------------------------
+#
+# A job that must replace several tables together writes them into a fresh
+# version folder and, only once everything is written and checked, creates
+# an empty ``_COMMITTED`` marker in it. Readers use the newest committed
+# version. Creating one small file is atomic on every Hadoop file system, so
+# readers see all of a version or none of it, and a job stopped part-way
+# leaves only an uncommitted folder that nothing reads.
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def new_version(folder: str) -> str:
+    """A fresh version folder under ``folder``; names sort by creation time."""
+    import time
+    return f"{folder}/versions/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Mark a fully written version as the current one."""
+    fs, p = _fs(spark, f"{version}/{COMMIT_MARKER}")
+    fs.create(p, False).close()
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version under ``folder``, or None."""
+    fs, p = _fs(spark, f"{folder}/versions")
+    if not fs.exists(p):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+    for name in names:
+        marker = _fs(spark, f"{folder}/versions/{name}/{COMMIT_MARKER}")[1]
+        if fs.exists(marker):
+            return f"{folder}/versions/{name}"
+    return None
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (an uncommitted version)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
