@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
 from fundmart.plans import (
-    approx, cleaning, flows, holdings, merge, navs, performance, reports, star, warehouse,
+    approx, cleaning, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
 )
 from fundmart.sources import load_feed, load_feeds
 
@@ -416,3 +416,22 @@ def incremental_transactions_merge(spark: SparkSession, data_dir: str) -> DataFr
     folder = storage.job_folder(spark, "transactions_merge")
     raw = load_feed(spark, data_dir, "investor_transactions")
     return merge.merge_daily_batches(spark, folder, raw, batches_per_run=200)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def fund_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of fund profiles."""
+    return models.fund_profile_clustering(_clean_nav(spark, data_dir), _clean_txn(spark, data_dir),
+                                          _clean_perf(spark, data_dir))
+
+
+def redemption_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's modelled chance of redeeming in the next 90 days."""
+    scores, _ = models.redemption_propensity_model(_clean_txn(spark, data_dir))
+    return scores
+
+
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each clean transaction is for its investor, fund and type."""
+    return models.transaction_anomaly_scores(_clean_txn(spark, data_dir))
