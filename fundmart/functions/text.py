@@ -22,8 +22,10 @@ def strip_space(col: Column | str) -> Column:
 def standardize(col: Column | str, mapping: Mapping[str, str]) -> Column:
     """Map free text to a canonical value: strip, lower-case, exact lookup.
 
-    Unknown spellings (and null) give null. The lookup is a literal map, so
-    it is evaluated inside the generated code with no join."""
-    pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
-    lookup = F.create_map(*pairs)
-    return F.try_element_at(lookup, F.lower(strip_space(col)))
+    Unknown spellings (and null) give null. The lookup is a chain of string
+    comparisons evaluated inside the generated code, with no join."""
+    key = F.lower(strip_space(col))
+    out = None
+    for raw, canonical in sorted(mapping.items()):
+        out = F.when(key == raw, canonical) if out is None else out.when(key == raw, canonical)
+    return out

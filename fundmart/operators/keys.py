@@ -31,12 +31,12 @@ def assign_dense_keys(
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     lead = order[0]
-    bounds = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.withColumn(key_name, F.lit(None).cast("long")).limit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // buckets + 1)
-    bucket = ((F.col(lead) - F.lit(lo)) / F.lit(width)).cast("long")
+    # The range of the lead column, as scalar subqueries: the plan stays one
+    # lazy query and Spark computes the two values once when it runs.
+    lo = df.select(F.min(lead).cast("long")).scalar()
+    hi = df.select(F.max(lead).cast("long")).scalar()
+    width = F.greatest(F.lit(1), F.floor((hi - lo) / F.lit(buckets)) + F.lit(1))
+    bucket = F.floor((F.col(lead).cast("long") - lo) / width).cast("long")
     tagged = df.withColumn("__bucket", bucket)
     counts = tagged.groupBy("__bucket").count()
     running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)

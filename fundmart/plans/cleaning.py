@@ -91,7 +91,7 @@ def tag_nav(raw: DataFrame) -> CleanedFeed:
     One hash exchange on ``amfi_code`` serves both the de-duplication window
     and the fill windows, and their sorts coincide. A fund has at most a few
     rows per day, so no task holds more than one fund's daily series."""
-    df = raw.withColumn("parsed_date", parse_mixed_date("nav_date")).repartition("amfi_code")
+    df = raw.repartition("amfi_code").withColumn("parsed_date", parse_mixed_date("nav_date"))
     bad_date = F.col("parsed_date").isNull()
     dup_w = Window.partitionBy("amfi_code", "parsed_date").orderBy("line_no")
     df = df.withColumn("__first", F.row_number().over(dup_w) == 1)
@@ -149,8 +149,10 @@ def tag_transactions(raw: DataFrame) -> CleanedFeed:
     Rules, each on rows that passed the earlier ones: unmapped type, unmapped
     KYC, bad date, missing amount (null or NaN), amount at most 0. Among the
     survivors the smallest ``line_no`` per ``transaction_id`` is kept. The
-    row-level rules need no shuffle; only the id window exchanges rows."""
-    df = validate_transactions(raw)
+    row-level rules need no shuffle of their own: rows are hash-partitioned
+    by id once, the rules run in parallel after that exchange, and the id
+    window reuses it."""
+    df = validate_transactions(raw.repartition("transaction_id"))
     dup_w = Window.partitionBy("transaction_id", "__survives").orderBy("line_no")
     reason = F.coalesce(F.col("__early"), F.when(F.row_number().over(dup_w) > 1, F.lit("duplicate")))
     tagged = df.select(
@@ -190,7 +192,7 @@ def tag_performance(raw: DataFrame) -> CleanedFeed:
     per fund and period is kept. Flags are counted before the date and
     duplicate rules, as the audit reports them."""
     returns = {c: to_number(c) for c in RETURN_COLUMNS}
-    df = raw.withColumns({f"__{c}": v for c, v in returns.items()})
+    df = raw.repartition("amfi_code").withColumns({f"__{c}": v for c, v in returns.items()})
     bad_returns = F.lit(False)
     for c in RETURN_COLUMNS:
         bad_returns = bad_returns | F.col(f"__{c}").isNull()
