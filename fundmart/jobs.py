@@ -9,6 +9,7 @@ summary of what they stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
@@ -123,8 +124,25 @@ def build_fact_aum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of every star-schema rule, before anything is written."""
-    return star.constraint_violations(_star(spark, data_dir, with_keys=True))
+    """Violations of every star-schema rule, before anything is written.
+
+    Every rule reads the same cleaned feeds and keyed tables, so they are
+    kept in memory (spilling to disk) while the rules run; the summary, one
+    row per table and rule, is then returned and the cache released."""
+    master = load_feed(spark, data_dir, "fund_master")
+    cleaned = _cleaned(spark, data_dir)
+    kept = {n: f.with_tagged(f.tagged.persist(StorageLevel.MEMORY_AND_DISK)) for n, f in cleaned.items()}
+    built = star.build_star(master, kept, with_keys=True)
+    tables = {n: t.persist(StorageLevel.MEMORY_AND_DISK) for n, t in built.tables().items()}
+    try:
+        summary = star.constraint_violations(star.Star(**tables))
+        rows = summary.collect()
+    finally:
+        for t in tables.values():
+            t.unpersist()
+        for f in kept.values():
+            f.tagged.unpersist()
+    return spark.createDataFrame(rows, summary.schema)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmart.functions import calendar_attributes, date_key
@@ -168,50 +168,46 @@ ALLOWED = {"fact_transactions": (("transaction_type", ALLOWED_TYPES), ("kyc_stat
 FOREIGN_KEYS = (("fund_key", "dim_fund"), ("date_key", "dim_date"))
 
 
-def _unique_violations(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Rows beyond the first of each repeated non-null value of ``cols``."""
+def _present(cols) -> Column:
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    per_value = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return per_value.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("violations"))
-
-
-def _orphans(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Non-null fact keys absent from the dimension. The fact is reduced to
-    one row per key before the anti join, so the join sees each key once."""
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(dim.select(key), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+    return present
 
 
 def constraint_violations(star: Star) -> DataFrame:
     """One row per table and rule with its violation count, zeros included.
 
-    Not-null, positive and allowed-value rules of a table share one scan and
-    one aggregate; uniqueness and foreign keys each take one aggregate."""
+    Each table is checked by one aggregate: not-null, positive and
+    allowed-value rules are conditional counts; a uniqueness rule counts
+    rows with the key present minus the exact number of distinct keys (the
+    rows beyond the first of each repeated value); a foreign-key rule counts
+    non-null keys that found no dimension row in a left join to the
+    dimension's key column (joined by size, like every dimension)."""
     tables = star.tables()
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        rules: list[tuple[str, object]] = []
+        rules: list[tuple[str, Column]] = []
         for c in NOT_NULL[name]:
             rules.append((f"not_null:{c}", F.count_if(F.col(c).isNull())))
+        for cols in UNIQUE[name]:
+            rules.append(("unique:" + ",".join(cols),
+                          F.count_if(_present(cols)) - F.count_distinct(*[F.col(c) for c in cols])))
         for c in POSITIVE.get(name, ()):
             rules.append((f"positive:{c}", F.count_if(F.col(c) <= 0)))
         for c, allowed in ALLOWED.get(name, ()):
             rules.append((f"allowed:{c}", F.count_if(~F.col(c).isin(*allowed))))
+        if name.startswith("fact_"):
+            for key, dim in FOREIGN_KEYS:
+                flag = f"__known_{key}"
+                known = tables[dim].select(F.col(key).alias(f"__dim_{key}"),
+                                           F.lit(True).alias(flag)).distinct()
+                df = df.join(known, df[key] == known[f"__dim_{key}"], "left")
+                rules.append((f"foreign_key:{key}",
+                              F.count_if(F.col(key).isNotNull() & F.col(flag).isNull())))
         wide = df.agg(*[expr.cast("long").alias(rule) for rule, expr in rules])
         parts.append(wide.unpivot([], [r for r, _ in rules], "rule", "violations")
                      .select(F.lit(name).alias("table_name"), "rule", "violations"))
-        for cols in UNIQUE[name]:
-            parts.append(_unique_violations(df, cols).select(
-                F.lit(name).alias("table_name"), F.lit("unique:" + ",".join(cols)).alias("rule"),
-                "violations"))
-        if name.startswith("fact_"):
-            for key, dim in FOREIGN_KEYS:
-                parts.append(_orphans(df, key, tables[dim]).select(
-                    F.lit(name).alias("table_name"), F.lit(f"foreign_key:{key}").alias("rule"),
-                    "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
