@@ -32,9 +32,11 @@ from fundmart.operators import fill_gaps
 from fundmart.schemas import (
     EXPENSE_RATIO_BOUNDS,
     KYC_STATUSES,
+    MISSING_TOKENS,
     NAV_SCALE,
     RETURN_BOUNDS,
     TRANSACTION_TYPES,
+    WHITESPACE,
 )
 
 RETURN_COLUMNS = ("returns_1y_pct", "returns_3y_pct", "returns_5y_pct")
@@ -327,3 +329,53 @@ def first_line_per_transaction(transactions: DataFrame) -> DataFrame:
     w = Window.partitionBy("transaction_id").orderBy("line_no")
     return (transactions.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1).drop("__rn"))
+
+
+# --- reference SQL (DuckDB, over the raw feeds as views) ---------------------------
+#
+# Independent statements of what the rule reports return, used to test them.
+# The white-space set is spliced in as literal characters. Only all-ASCII
+# stripped text is looked up, because DuckDB lower-cases with simple case
+# mappings (dotted capital I becomes a plain i), whereas the rules compare
+# full lower-case forms.
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_lookup(expr: str, mapping: dict[str, str]) -> str:
+    arms = " ".join(f"WHEN {_sql_text(k)} THEN {_sql_text(v)}" for k, v in sorted(mapping.items()))
+    return f"CASE lower({expr}) {arms} END"
+
+
+_STRIPPED = "trim({col}, " + _sql_text(WHITESPACE) + ")"
+
+STANDARDIZE_CATEGORIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{col}' AS column_name, {col} AS raw_text,
+           CASE WHEN regexp_full_match({_STRIPPED.format(col=col)}, '[\\x00-\\x7F]*')
+                THEN {_sql_lookup(_STRIPPED.format(col=col), mapping)} END AS canonical,
+           count(*) AS num_rows
+    FROM investor_transactions GROUP BY {col}"""
+    for col, mapping in (("transaction_type", TRANSACTION_TYPES), ("kyc_status", KYC_STATUSES)))
+
+_MISSING_LIST = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+
+COERCE_NUMERIC_RETURNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{col}' AS column_name,
+           count(*) FILTER (WHERE NOT ({col} IS NULL OR {col} IN ({_MISSING_LIST}))
+               AND regexp_full_match({_STRIPPED.format(col=col)},
+                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS numeric_values,
+           count(*) FILTER (WHERE {col} IS NULL OR {col} IN ({_MISSING_LIST})) AS missing_values,
+           count(*) FILTER (WHERE NOT ({col} IS NULL OR {col} IN ({_MISSING_LIST}))
+               AND NOT regexp_full_match({_STRIPPED.format(col=col)},
+                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS non_numeric_values
+    FROM scheme_performance"""
+    for col in RETURN_COLUMNS)
+
+FIRST_LINE_PER_TRANSACTION_SQL = """
+SELECT line_no, transaction_id, investor_id, amfi_code, transaction_type, amount,
+       transaction_date, kyc_status, state, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) AS rn
+      FROM investor_transactions)
+WHERE rn = 1
+"""

@@ -190,3 +190,21 @@ def redemption_ratio_by_fund(txn: DataFrame) -> DataFrame:
         F.when(F.col("i") != 0, F.col("o").cast("double") / F.col("i").cast("double"))
         .alias("redemption_ratio"),
         "num_investors")
+
+
+# Reference SQL (DuckDB, over the raw feed as a view), used to test the report.
+DUPLICATE_TRANSACTION_REPORT_SQL = """
+WITH versions AS (
+    SELECT transaction_id, count(*) AS n, min(line_no) AS lo, max(line_no) AS hi,
+           min(received_at) AS rlo, max(received_at) AS rhi
+    FROM investor_transactions
+    GROUP BY transaction_id, investor_id, amfi_code, transaction_type, amount,
+             transaction_date, kyc_status, state
+)
+SELECT transaction_id, sum(n)::BIGINT AS occurrences, count(*)::BIGINT AS distinct_versions,
+       min(lo) AS first_line_no, max(hi) AS last_line_no,
+       min(rlo) AS first_received_at, max(rhi) AS last_received_at
+FROM versions
+GROUP BY transaction_id
+HAVING sum(n) > 1
+"""
