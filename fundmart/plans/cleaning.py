@@ -331,7 +331,7 @@ def first_line_per_transaction(transactions: DataFrame) -> DataFrame:
             .where(F.col("__rn") == 1).drop("__rn"))
 
 
-# --- reference SQL (DuckDB, over the raw feeds as views) ---------------------------
+# --- the same reports as DuckDB statements over the raw feeds as views ------------
 #
 # Independent statements of what the rule reports return, used to test them.
 # The white-space set is spliced in as literal characters. Only all-ASCII

@@ -192,7 +192,7 @@ def redemption_ratio_by_fund(txn: DataFrame) -> DataFrame:
         "num_investors")
 
 
-# Reference SQL (DuckDB, over the raw feed as a view), used to test the report.
+# The same report as a DuckDB statement over the raw feed as a view, used to test it.
 DUPLICATE_TRANSACTION_REPORT_SQL = """
 WITH versions AS (
     SELECT transaction_id, count(*) AS n, min(line_no) AS lo, max(line_no) AS hi,

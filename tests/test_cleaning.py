@@ -35,6 +35,7 @@ def test_nav_rule_order(spark):
 
 
 def test_transaction_rule_order(spark):
+    # Made-up transactions that each trip one rule.
     ts = dt.datetime(2024, 3, 1, 10)
     rows = [
         ("T1", "\tS.I.P.", 100.0, "2024-03-01", "KYC Verified"),
@@ -64,6 +65,7 @@ def test_transaction_rule_order(spark):
 
 
 def test_performance_rule_order(spark):
+    # Made-up performance rows with missing, junk and out-of-band values.
     rows = [
         (1, "2024-01-01", "N/A", "10", "1", 1.0),
         (1, "01-01-2024", "150", "-80", "1", 2.5),

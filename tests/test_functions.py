@@ -7,6 +7,7 @@ from fundmart.schemas import KYC_STATUSES, TRANSACTION_TYPES
 
 
 def test_parse_mixed_date_forms_and_failures(spark):
+    # Made-up date texts, including deliberately malformed ones.
     cases = [
         ("2024-03-04", dt.date(2024, 3, 4)),
         ("04-03-2024", dt.date(2024, 3, 4)),
@@ -33,6 +34,7 @@ def test_parse_mixed_date_forms_and_failures(spark):
 
 
 def test_standardize_strips_unicode_space_and_case_only(spark):
+    # Made-up spellings, including look-alike letters and doubled spaces.
     cases = [
         ("\tS.I.P.", "SIP"), ("SIP\xa0", "SIP"), ("Redeem ", "Redemption"),
         (" Lump Sum ", "Lumpsum"), ("LUMPSUM", "Lumpsum"), ("Lump  Sum", None), ("S.I.P", None),
@@ -47,6 +49,7 @@ def test_standardize_strips_unicode_space_and_case_only(spark):
 
 
 def test_to_number_rejects_junk_and_missing(spark):
+    # Made-up return texts, including junk and digits of another script.
     cases = [("12.5", 12.5), (" 16.55 ", 16.55), ("1.5664e+01", 15.664), ("-3", -3.0),
              (".5", 0.5), ("N/A", None), ("nan", None), ("inf", None), ("1d", None),
              ("12,5", None), ("err", None), ("१२", None), ("", None), (None, None)]

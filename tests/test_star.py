@@ -85,6 +85,7 @@ def _mini_star(spark, navs=(), aum=(), perf=(), txns=(), funds=None):
 
 
 def test_report_rules(spark):
+    # A made-up miniature star: namesakes, a fund ending early, AUM ties.
     dim, fnav, faum, fperf, ftx = _mini_star(
         spark,
         funds=[(1, "Same"), (2, "Same"), (3, "C"), (4, "D"), (5, "E"), (6, "F"), (7, "G")],
