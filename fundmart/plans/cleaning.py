@@ -379,3 +379,34 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY line_no)
       FROM investor_transactions)
 WHERE rn = 1
 """
+
+_DATE_TEXT = _STRIPPED.format(col="raw_text")
+
+PARSE_MIXED_DATES_SQL = f"""
+WITH texts AS (
+    SELECT nav_date AS raw_text FROM nav_history
+    UNION ALL SELECT transaction_date FROM investor_transactions
+    UNION ALL SELECT period_end_date FROM scheme_performance
+), counted AS (
+    SELECT raw_text, count(*) AS num_rows FROM texts GROUP BY raw_text
+), parts AS (
+    SELECT raw_text, num_rows,
+           CASE WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                THEN [split_part({_DATE_TEXT}, '-', 1), split_part({_DATE_TEXT}, '-', 2),
+                      split_part({_DATE_TEXT}, '-', 3)]
+                WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+                THEN [split_part({_DATE_TEXT}, '-', 3), split_part({_DATE_TEXT}, '-', 2),
+                      split_part({_DATE_TEXT}, '-', 1)]
+                WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                THEN [split_part({_DATE_TEXT}, '/', 3), split_part({_DATE_TEXT}, '/', 2),
+                      split_part({_DATE_TEXT}, '/', 1)]
+           END AS ymd
+    FROM counted
+)
+SELECT raw_text,
+       CASE WHEN ymd IS NOT NULL
+            THEN try_strptime(lpad(ymd[1], 4, '0') || '-' || lpad(ymd[2], 2, '0') || '-'
+                              || lpad(ymd[3], 2, '0'), '%Y-%m-%d')::DATE END AS parsed_date,
+       num_rows
+FROM parts
+"""

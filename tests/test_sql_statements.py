@@ -63,3 +63,17 @@ def test_duplicate_transaction_report(spark, folder):
     raw = load_feed(spark, folder, "investor_transactions")
     _compare(flows.duplicate_transaction_report(raw),
              _duck(folder, flows.DUPLICATE_TRANSACTION_REPORT_SQL))
+
+
+def test_parse_mixed_dates(spark, folder):
+    feeds = {n: load_feed(spark, folder, n) for n in
+             ("nav_history", "investor_transactions", "scheme_performance")}
+    con = duckdb.connect()
+    for name in feeds:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    want = con.execute(cleaning.PARSE_MIXED_DATES_SQL).df()
+    want["parsed_date"] = [None if pd.isna(v) else pd.Timestamp(v).date() for v in want["parsed_date"]]
+    got = cleaning.parse_dates_report(feeds)
+    cols = got.columns
+    assert _rows([r.asDict() for r in got.collect()], cols) == \
+        _rows(want[cols].astype(object).to_dict("records"), cols)
