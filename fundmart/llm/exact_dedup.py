@@ -13,15 +13,22 @@ length. An empty table gives an empty result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundmart import storage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise each reserve megabytes that they never fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Lets a Bloom filter of the digests hit keep other texts out of the shuffle, at any size.
+FILTER_BEFORE_SHUFFLE = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
 
 
 def without_white_space(text: Column) -> Column:
@@ -34,6 +41,22 @@ def sha256_hex(body: Column) -> Column:
     return F.sha2(body, 256)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for the jobs run inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _keep_state(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream the digests in ``folder`` through keyed state; one row per digest."""
     arrivals, groups = f"{folder}/arrivals", f"{folder}/groups"
@@ -47,17 +70,10 @@ def _keep_state(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{groups}/batch_id={batch_id}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
-    try:
+    with session_settings(spark, STATE_ON_DISK):
         (state.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{folder}/state")
          .trigger(availableNow=True).start().awaitTermination())
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
     if not storage.exists(spark, groups):
         store(spark.read.parquet(arrivals).groupBy("digest")
               .agg(F.max(F.struct("n_chars", "preference", "locator")).alias("keeper"),
@@ -88,14 +104,15 @@ def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     arrivals = spark.read.parquet(f"{folder}/arrivals")
     hits = _keep_state(spark, folder, files_per_batch).where("group_size > 1")
     hits.write.parquet(f"{folder}/hits")
-    hits = spark.read.parquet(f"{folder}/hits")
+    hits = spark.read.parquet(f"{folder}/hits").where("group_size > 1")
 
     # Copies of one text fold together before the shuffle, however many there are.
     bodies = (texts.select(digest(body).alias("digest"), body.alias("body"))
-              .join(hits.select("digest"), "digest", "left_semi")
-              .groupBy("digest", "body").agg(F.count("*").alias("n")))
+              .groupBy("digest", "body").agg(F.count("*").alias("n"))
+              .join(hits.select("digest"), "digest", "left_semi"))
     collided = bodies.groupBy("digest").agg(F.count("*").alias("bodies")).where("bodies > 1")
-    collided.write.parquet(f"{folder}/collided")
+    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+        collided.write.parquet(f"{folder}/collided")
     collided = spark.read.parquet(f"{folder}/collided").select("digest")
 
     if collided.isEmpty():

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fundmart.llm import bpe, exact_dedup, html_text, mixing, vector_search, warc
+from fundmart.llm import bpe, exact_dedup, html_text, mixing, quality, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,26 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run reads, how often and in which block."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "source", "mix_weight", "mix_tokens", "mix_block", "mix_pass", "mix_order")
+
+
+def _fold(folds: int):
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; labels of every fourth document are held out."""
+    held_out = _fold(4) == 2
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_documents(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of every fifth document are held out."""
+    held_out = _fold(5) == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
