@@ -150,8 +150,8 @@ def keep_one_copy(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     rows.write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
     by_id = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept"))
-    # Most ids have one row: those that go are few, and the texts need no shuffle to drop them.
-    odd = by_id.where("n > 1 or n_kept = 0")
+    # Planned as a shuffle at any size: the ids to drop grow with the input.
+    odd = by_id.where("n > 1 or n_kept = 0").hint("merge")
     same_id = docs[id_col].cast("long").eqNullSafe(odd["doc_id"])
     plain = docs.join(odd, same_id, "left_anti")
     repeated = by_id.where("n > 1 and n_kept > 0").select("doc_id")

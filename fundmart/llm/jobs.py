@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fundmart.llm import bpe, exact_dedup, html_text, mixing, quality, toxicity, vector_search, warc
+from fundmart.llm import bpe, exact_dedup, html_text, jaccard_join, mixing, pii, quality, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_documents(docs, _table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold personal data or words that give it away."""
+    rows = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(pii.KINDS[:-1])]
+    return rows.select("doc_id", *counts, F.sha2(pii.spans_text(F.col("base")), 256).alias("base_sha256"),
+                       pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word phrases."""
+    return jaccard_join.link_documents(_table(spark, data_dir, "documents"))
