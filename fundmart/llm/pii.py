@@ -103,24 +103,27 @@ def spans_text(spans: Column) -> Column:
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float, least_contexts: int) -> DataFrame:
     """``entity, term, disclosure`` of terms that reveal an entity.
 
-    ``docs`` has ``text``; ``mentions`` has ``entity`` and the text around it, ``context``."""
+    ``docs`` has ``text``; ``mentions`` has ``entity``, the text around it as ``context`` and the
+    document's ``row_key``."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "disclosure")
-    beside = mentions.select("entity", F.xxhash64("context").alias("context_id"), F.explode(F.array_distinct(
+    beside = mentions.select("row_key", "entity", F.xxhash64("context").alias("context_id"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0)))).alias("term"))
-    (beside.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-     .where(F.col("together") >= least_contexts).write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
     entities = mentions.groupBy("entity").agg(F.count_distinct(F.xxhash64("context")).alias("n_entity"))
+    information = F.greatest(F.ln(F.lit(float(max(2, docs.count()))) / F.col("n_entity")), F.lit(1e-9))
+    disclosure = lambda n_term: 1 + F.ln(F.col("together") / F.greatest(n_term, "together")) / information
+    # A term is in at least the documents where it stands beside an entity. That alone rules
+    # out common words, before the corpus is searched for the others.
+    near = beside.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
+    (beside.select("entity", "context_id", "term").distinct()
+     .groupBy("entity", "term").agg(F.count("*").alias("together"))
+     .where(F.col("together") >= least_contexts).join(entities, "entity").join(near, "term")
+     .where(disclosure("n_near") >= threshold).write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
     terms = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
              .join(pairs.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.count("*").alias("n_term")))
-    n = F.lit(float(max(2, docs.count())))
-    # A context holds part of a document, so a term is in at least as many as it was seen in.
-    likely = F.least(F.col("together") / F.greatest("n_term", "together"), F.lit(1.0))
-    information = F.greatest(F.ln(n / F.col("n_entity")), F.lit(1e-9))
-    return (pairs.join(entities, "entity").join(terms, "term")
-            .select("entity", "term", (1 + F.ln(likely) / information).alias("disclosure"))
+    return (pairs.join(terms, "term").select("entity", "term", disclosure("n_term").alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
