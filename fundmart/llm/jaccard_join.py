@@ -34,8 +34,6 @@ U = np.uint64
 #: Documents whose sizes differ by less than this factor share segments.
 SIZE_STEP = 1.25
 LEAF = 16
-BLOCK = 2000
-PIECE = 1 << 17
 LINK_SCHEMA = "a long, b long"
 
 
@@ -116,10 +114,11 @@ class SignatureTree:
         self.order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
         self.sets = [sets[i] for i in self.order]
         sizes = np.array([len(s) for s in self.sets])
-        maps = np.zeros((len(sets), bits), bool)
-        for row, s in zip(maps, self.sets):
-            row[(s & U(bits - 1)).astype(np.int64)] = True
-        packed = np.packbits(maps, axis=1).view(U)
+        packed = np.zeros((len(sets), bits // 64), U)
+        for row, s in zip(packed, self.sets):
+            marked = np.zeros(bits, bool)
+            marked[(s & U(bits - 1)).astype(np.int64)] = True
+            row[:] = np.packbits(marked).view(U)
         folded = sizes - np.bitwise_count(packed).sum(1, dtype=np.int64)
         self.levels = [(packed, sizes, sizes, folded)]
         group = LEAF
@@ -135,7 +134,7 @@ def _possible(a: tuple, rows_a: np.ndarray, b: tuple, rows_b: np.ndarray, percen
     """Which pairs of nodes may hold similar sets, by sizes and by the largest possible overlap."""
     (maps_a, low_a, high_a, fold_a), (maps_b, low_b, high_b, fold_b) = ([c[r] for c in t] for t, r in ((a, rows_a), (b, rows_b)))
     fits = (100 * high_a[:, None] >= percent * low_b) & (100 * high_b >= percent * low_a[:, None])
-    shared = np.stack([np.bitwise_count(row & maps_b).sum(1, dtype=np.int64) for row in maps_a])
+    shared = np.bitwise_count(maps_a[:, None] & maps_b).sum(2, dtype=np.int64)
     overlap = shared + np.minimum(fold_a[:, None], fold_b)
     return fits & ((100 + percent) * overlap >= percent * (low_a[:, None] + low_b))
 
@@ -182,9 +181,9 @@ def similar_links(left: SignatureTree, right: SignatureTree, percent: int, names
     return links
 
 
-def _links_of(rows: Iterator[tuple], n: int, percent: int) -> Iterator[tuple[int, int]]:
+def _links_of(rows: Iterator[tuple], hasher: Hasher, n: int, percent: int) -> Iterator[tuple[int, int]]:
     """Links of one family, or of two of its blocks; rows are (side, set_id, text)."""
-    hasher, sides = Hasher(), ([], [])
+    sides = ([], [])
     for side, set_id, text in rows:
         ngrams = hasher.ngrams(text, n)
         if set_id == _set_id(ngrams):  # an id can have several texts
@@ -192,8 +191,9 @@ def _links_of(rows: Iterator[tuple], n: int, percent: int) -> Iterator[tuple[int
     sides = [list({k: (k, s) for k, s in side}.values()) for side in sides]
     if not sides[0]:
         return
-    largest = max(len(s) for side in sides for _, s in side)
-    bits = min(1 << 16, 1 << max(9, (2 * largest).bit_length()))
+    # Sparse bitmaps bound the overlap closely, which saves most exact comparisons.
+    usual = int(np.median([len(s) for side in sides for _, s in side]))
+    bits = min(1 << 16, 1 << max(9, (16 * usual).bit_length()))
     trees = [SignatureTree([s for _, s in side], bits) if side else None for side in sides]
     names = [[k for k, _ in side] for side in sides]
     yield from (similar_links(trees[0], trees[1], percent, names) if trees[1]
@@ -204,12 +204,13 @@ def _set_id(ngrams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(ngrams ^ U(0x5851F42D4C957F2D)).sum(dtype=U) + U(len(ngrams))])).view(np.int64)[0])
 
 
-def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_col: str = "doc_id",
+def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, block_sets: int = 2000, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     Documents link when ``100 * intersection >= percent * union`` of their n-grams of
-    ``words`` words; ``component_id`` is the smallest id that links lead to."""
+    ``words`` words; ``component_id`` is the smallest id that links lead to. A tree holds
+    about ``block_sets`` sets at most."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "jaccard-join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -255,7 +256,7 @@ def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_col
                        .select("family", "members", "set_id", "text"), "texts")
 
     # A family of up to one block is compared with itself; larger ones block by block.
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("members") / block_sets).cast("int")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     units = (found.withColumn("blocks", blocks).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -263,10 +264,11 @@ def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_col
                      (F.col("block") > F.col("other")).cast("int").alias("side"), "set_id", "text"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         rows = (row for batch in batches for at in range(0, batch.num_rows, 256)
                 for row in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)))
         for _, unit in groupby(rows, key=lambda row: row[:3]):
-            links = [*_links_of((row[3:] for row in unit), words, percent)]
+            links = [*_links_of((row[3:] for row in unit), hasher, words, percent)]
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])

@@ -117,9 +117,10 @@ def top_k(vectors: DataFrame, is_query: Column, *, k: int = 5, id_col: str = "ve
     shards, blocks = -(-max(n, 1) // shard_rows), -(-max(n_queries, 1) // block_rows)
     deal = lambda parts: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(parts)).cast("int")
     (rows.withColumn("shard", deal(shards)).write.parquet(f"{folder}/shards"))
-    dealt = spark.read.parquet(f"{folder}/shards")
+    # Read once for each role, so that Spark tells the columns of the two sides apart.
+    dealt, asked = (spark.read.parquet(f"{folder}/shards") for _ in range(2))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    queries = dealt.where("is_query").drop("shard", "is_query").withColumn(
+    queries = asked.where("is_query").drop("shard", "is_query").withColumn(
         "block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     candidates = dealt.select("vec_id", "vector", "size", "shard", every(blocks).alias("block"))
     keys = ["size", "shard", "block"]
