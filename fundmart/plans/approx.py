@@ -9,7 +9,7 @@ and task, so the answer is within any error bound at the cost of a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions import exact
@@ -52,23 +52,23 @@ def approx_median_nav_by_category_month(nav: DataFrame, master: DataFrame,
         F.percentile_approx("nav", 0.5, accuracy).alias("approx_median_nav"))
 
 
-def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def in_sample(key: str, fraction: float, seed: int) -> Column:
+    """Whether a row is drawn, independently and with probability ``fraction``.
 
     The draw is a hash of the row's key and the seed, not a per-partition
     random stream, so the sample is the same however the data is split and
     a recomputed task after an executor loss keeps the same rows."""
     h = F.xxhash64(F.lit(seed), F.col(key))
     u = (F.abs(h % F.lit(1 << 40)).cast("double")) / float(1 << 40)
-    return df.where(u < fraction)
+    return u < fraction
 
 
 def sampled_sip_total_estimate(txn: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Yearly SIP total estimated from a Bernoulli sample of clean SIP rows."""
     sip = txn.where(F.col("transaction_type") == "SIP")
-    kept = bernoulli_sample(sip, "transaction_id", fraction, seed)
-    agg = kept.groupBy(F.year("transaction_date").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("sample_rows"),
-        F.sum(exact("amount", AMOUNT_SCALE)).alias("s"))
+    drawn = in_sample("transaction_id", fraction, seed)
+    agg = sip.groupBy(F.year("transaction_date").cast("int").alias("year")).agg(
+        F.count_if(drawn).alias("sample_rows"),
+        F.coalesce(F.sum(F.when(drawn, exact("amount", AMOUNT_SCALE))), F.lit(0)).alias("s"))
     return agg.select("year", "sample_rows",
                       (F.col("s").cast("double") / F.lit(fraction)).alias("estimated_total"))

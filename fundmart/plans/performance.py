@@ -35,7 +35,8 @@ def category_monthly_aum(perf: DataFrame, master: DataFrame) -> DataFrame:
     return _with_master(perf, master, "category").groupBy("category", "period_end_date").agg(
         F.sum(exact("aum_cr", AUM_SCALE)).cast("double").alias("total_aum_cr"),
         F.count(F.lit(1)).alias("num_funds"),
-        F.avg(exact("expense_ratio_pct", 6)).cast("double").alias("avg_expense_ratio"))
+        (F.sum(exact("expense_ratio_pct", 6)).cast("double") / F.count("expense_ratio_pct"))
+        .alias("avg_expense_ratio"))
 
 
 def performance_flag_summary(perf: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ place Spark keeps checkpoints, so a cluster names it once."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,8 +53,9 @@ def _fs(spark: SparkSession, path: str):
 
 def new_version(folder: str) -> str:
     """A fresh version folder under ``folder``; names sort by creation time."""
-    import time
-    return f"{folder}/versions/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{folder}/versions/{stamp}{rest:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def commit_version(spark: SparkSession, version: str) -> None:

@@ -75,17 +75,26 @@ class TransactionStream:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
-        before = merge.current_table_with_lineage(spark, self.table)
-        version = merge.merge_batches(spark, self.table, batch.withColumn("batch", F.lit(epoch_id)))
-        if version is None:
+        merge.merge_batches(spark, self.table, batch.withColumn("batch", F.lit(epoch_id)))
+        version, seen = storage.latest_version(spark, self.table), self._table_seen()
+        if version is None or version == seen:
             return
+        # The aggregates know which table they were computed from. After a stop between the
+        # two commits, the repeated batch finds them behind and brings them up to date.
         after = spark.read.parquet(f"{version}/table")
+        before = spark.read.parquet(f"{seen}/table") if seen else after.limit(0)
         touched_ids = batch.select("transaction_id").distinct()
         touched = (before.join(touched_ids, "transaction_id", "left_semi")
                    .unionByName(after.join(touched_ids, "transaction_id", "left_semi")))
-        self._update_aggregates(touched, after, epoch_id)
+        self._update_aggregates(touched, after, epoch_id, version)
 
-    def _update_aggregates(self, touched: DataFrame, clean: DataFrame, epoch_id: int) -> None:
+    def _table_seen(self) -> str | None:
+        """The version of the clean table that the aggregates reflect."""
+        v = storage.latest_version(self.spark, self.aggregates)
+        return self.spark.read.parquet(f"{v}/clock").first()["table_version"] if v else None
+
+    def _update_aggregates(self, touched: DataFrame, clean: DataFrame, epoch_id: int,
+                           version: str) -> None:
         spark = self.spark
         v = storage.latest_version(spark, self.aggregates)
         days = touched.select("amfi_code", "transaction_date").distinct()
@@ -110,9 +119,9 @@ class TransactionStream:
         late_rows = late.select("transaction_id", "amfi_code", "transaction_date", "received_at",
                                 F.lit(epoch_id).cast("long").alias("batch"))
         if late_old is not None:
-            late_rows = late_old.join(late_rows.select("transaction_id"), "transaction_id",
+            late_rows = late_old.join(touched.select("transaction_id").distinct(), "transaction_id",
                                       "left_anti").unionByName(late_rows)
-        clock = clean.agg(F.max("received_at").alias("clock"))
+        clock = clean.agg(F.max("received_at").alias("clock")).withColumn("table_version", F.lit(version))
         flows.write.mode("overwrite").parquet(f"{target}/daily_flows")
         sip.write.mode("overwrite").parquet(f"{target}/sip_monthly")
         late_rows.write.mode("overwrite").parquet(f"{target}/late_rows")
