@@ -7,9 +7,11 @@ allow is too small. What remains is compared exactly.
 
 Spark decides which documents share a tree. Documents are split by size, and their n-grams
 into segments by hash. Two documents similar enough differ in fewer n-grams than there are
-segments, so at least one segment is the same in both; documents that share one belong to
-the same family, and each family gets a tree. No similar pair is lost, and a passage or
-line that many documents share does not bring them together unless little else differs.
+segments, so several segments are the same in both, and each document can leave out all but
+one of that number. It leaves out those that most documents have, so a passage or line that
+many share does not bring them together unless little else differs. Documents that share a
+remaining segment belong to the same family, and each family gets a tree. No similar pair
+is lost.
 Equal sets are folded before, and large families are split into blocks whose trees are
 joined pairwise, so one task never holds more than two blocks.
 
@@ -35,6 +37,9 @@ U = np.uint64
 SIZE_STEP = 1.25
 LEAF = 16
 LINK_SCHEMA = "a long, b long"
+SEGMENTS = pa.list_(pa.struct({"level": pa.int32(), "spare": pa.int32(), "marks": pa.list_(pa.int64())}))
+PROFILE_SCHEMA = ("doc_id long, n_shingles long, set_id long, "
+                  "segments array<struct<level: int, spare: int, marks: array<long>>>")
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -87,10 +92,14 @@ class Segments:
         while self.levels[-1] < 1 << 40:
             self.levels.append(max(self.levels[-1] + 1, int(self.levels[-1] * SIZE_STEP)))
 
-    def signatures(self, ngrams: np.ndarray) -> np.ndarray:
+    def signatures(self, ngrams: np.ndarray) -> list[dict]:
+        """For each level, the set's segments and how many of them it can spare.
+
+        Similar sets differ in at most ``differing`` segments, so of any ``differing + 1`` one is
+        the same in both. If all sets spare the first segments of one common order, it is kept by both."""
         size = len(ngrams)
         if size < self.levels[0]:
-            return np.empty(0, np.int64)
+            return []
         level = int(np.searchsorted(self.levels, size, "right")) - 1
         sums = np.concatenate([[U(0)], np.cumsum(mixed(ngrams + U(1)))])
         found = []
@@ -98,13 +107,14 @@ class Segments:
         for at in (level, level + 1) if 100 * size >= self.percent * self.levels[level + 1] else (level,):
             largest = self.levels[at + 1] - 1
             differing = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            count = differing + 2 + differing // 16
+            count = differing + 2 + differing // 5
             edges = np.r_[np.searchsorted(ngrams, np.arange(count, dtype=U) * U(2 ** 64 // count)), size]
             marks = mixed(sums[edges[1:]] - sums[edges[:-1]] + np.arange(count, dtype=U) * U(0x9E3779B97F4A7C15) + U(at))
             filled = edges[1:] > edges[:-1]
             # Empty segments say little; they count only where too few others could be shared.
-            found.append(marks[filled] if filled.sum() > differing else marks)
-        return np.concatenate(found).view(np.int64)
+            spare = int(filled.sum()) - differing - 1
+            found.append({"level": at, "spare": max(spare, 0), "marks": (marks[filled] if spare >= 0 else marks).view(np.int64)})
+        return found
 
 
 class SignatureTree:
@@ -234,19 +244,27 @@ def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, block_
                     seen.add(sets[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(marks, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "marks"])
+                 pa.array(marks, SEGMENTS)], names=["doc_id", "n_shingles", "set_id", "segments"])
 
-    profiles = stored(texts.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, marks array<long>"), "profiles")
+    profiles = stored(texts.mapInArrow(profile, PROFILE_SCHEMA), "profiles")
     sets = (profiles.where("doc_id is not null and set_id is not null")
             .groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
 
-    # Families: sets that share a segment, linked through the smallest set that has it.
-    marks = profiles.select("set_id", F.explode("marks").alias("mark"))
-    shared = stored(marks.groupBy("mark").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-                    .where("least < most"), "shared").where("least < most")
+    # Each set keeps the segments it shares with others, without the most common ones that it can spare.
+    marks = (profiles.select("set_id", F.inline("segments"))
+             .select("set_id", "level", "spare", F.explode("marks").alias("mark")))
+    shared = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"), "shared").where("n > 1")
+    common_first = F.sort_array(F.collect_set(F.struct("n", "mark")), asc=False)
     with session_settings(spark, FILTER_BEFORE_SHUFFLE):
-        candidates = stored(marks.join(shared, "mark").where("set_id > least")
-                            .select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct(), "candidates")
+        kept = stored(marks.join(shared, "mark").groupBy("set_id", "level", "spare").agg(common_first.alias("found"))
+                      .where(F.size("found") > F.col("spare"))
+                      .select("set_id", F.explode(F.slice("found", F.col("spare") + 1, F.size("found"))).alias("found"))
+                      .select("set_id", "found.mark"), "kept")
+
+    # Families: sets that share a kept segment, linked through the smallest set that has it.
+    least = kept.groupBy("mark").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
+    candidates = stored(kept.join(least, "mark").where("set_id > least")
+                        .select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct(), "candidates")
     families = connected_components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     families = stored(families, "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
