@@ -29,7 +29,9 @@ RUN = regex.compile(r"\s ")
 WORD_START = regex.compile(r"(?<=\S)(?= )")
 NEVER = 1 << 60
 CACHED_WORD = 48
-CACHE_SIZE = 600_000
+CACHE_SIZE = 200_000
+#: Documents whose tokens are held together before they are passed on.
+DOCUMENTS_AT_ONCE = 128
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -183,31 +185,33 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, id_col: s
             _encoders.clear()
             _encoders[path] = Encoder(vocabulary.value)
         encoder = _encoders[path]
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                ids, sent, back = [], hashlib.sha256(), hashlib.sha256()
+        for batch in (whole.slice(at, DOCUMENTS_AT_ONCE) for whole in batches
+                      for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE)):
+            rows, ids, ends = [], bytearray(), [0]
+            for text in batch.column(1):
+                sent, back = hashlib.sha256(), hashlib.sha256()
                 n_tokens = 0
 
                 def counted() -> Iterator[bytes]:
                     nonlocal n_tokens
-                    for block in encoder.blocks(text or ""):
+                    for block in encoder.blocks(text.as_py() or ""):
                         sent.update(block)
                         n_tokens += len(block) // 4
                         if with_ids:
-                            ids.append(block)
+                            ids.extend(block)
                         yield block
 
                 for part in decoded(encoder.vocabulary.tokens, counted()):
                     back.update(part.encode())
-                packed = array("I")
-                packed.frombytes(b"".join(ids))
-                rows.append((packed.tolist() if with_ids else None, n_tokens, sent.hexdigest(), back.hexdigest()))
-            kinds = (pa.list_(pa.int32()), pa.int64(), pa.string(), pa.string())
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)] if rows else [
-                pa.array([], kind) for kind in kinds]
+                ends.append(len(ids) // 4)
+                rows.append((n_tokens, sent.hexdigest(), back.hexdigest()))
+            tokens = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+            lists = (pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens) if with_ids
+                     else pa.nulls(len(rows), pa.list_(pa.int32())))
+            counts, *digests = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns], names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column(0), lists, pa.array(counts, pa.int64()), *map(pa.array, digests)],
+                names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(
