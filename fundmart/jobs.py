@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
 from fundmart.plans import (
-    approx, cleaning, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
+    approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
 )
 from fundmart.sources import load_feed, load_feeds
 
@@ -269,6 +269,17 @@ def redemption_ratio_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.redemption_ratio_by_fund(_clean_txn(spark, data_dir))
 
 
+def investor_sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive SIP months per investor."""
+    return flows.investor_sip_streaks(_clean_txn(spark, data_dir))
+
+
+def state_fund_house_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investors per state and fund house."""
+    return flows.state_fund_house_penetration(_clean_txn(spark, data_dir),
+                                              load_feed(spark, data_dir, "fund_master"))
+
+
 # --- price analytics -----------------------------------------------------------
 
 def daily_nav_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +317,17 @@ def nav_trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return navs.nav_trend_regression(_clean_nav(spark, data_dir))
 
 
+def fund_peer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each fund against its category."""
+    return navs.fund_peer_risk(monthly_fund_returns(spark, data_dir),
+                               load_feed(spark, data_dir, "fund_master"))
+
+
+def sip_return_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worth and return of a monthly SIP in each fund."""
+    return navs.sip_return_by_fund(_clean_nav(spark, data_dir))
+
+
 # --- performance analytics ---------------------------------------------------------
 
 def fund_house_aum_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +369,19 @@ def reported_vs_nav_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   _clean_nav(spark, data_dir))
 
 
+def fund_flow_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUM changes split into flows, market movement and the rest."""
+    return factsheets.fund_flow_attribution(_clean_perf(spark, data_dir), _clean_nav(spark, data_dir),
+                                            _clean_txn(spark, data_dir))
+
+
+def fund_monthly_factsheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of key figures per fund and month."""
+    return factsheets.fund_monthly_factsheet(
+        load_feed(spark, data_dir, "fund_master"), _clean_nav(spark, data_dir),
+        _clean_txn(spark, data_dir), _clean_perf(spark, data_dir))
+
+
 # --- holdings ------------------------------------------------------------------------
 
 def investor_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +389,11 @@ def investor_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.investor_holdings_value(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
 
 
+def investor_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised gain of every redemption, oldest units first."""
+    return holdings.investor_realised_gains(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+
+
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money-weighted annual return per investor."""
     return holdings.investor_xirr(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))

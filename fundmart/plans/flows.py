@@ -208,3 +208,49 @@ FROM versions
 GROUP BY transaction_id
 HAVING sum(n) > 1
 """
+
+
+def investor_sip_streaks(txn: DataFrame) -> DataFrame:
+    """Each investor's longest run of consecutive months with a SIP, the latest
+    of equally long ones.
+
+    Rows are first reduced to distinct months per investor. Within a run the
+    month number minus its rank stays the same, so runs are plain groups."""
+    months = (txn.where(F.col("transaction_type") == "SIP")
+              .select("investor_id", (F.year("transaction_date") * 12
+                                      + F.month("transaction_date") - 1).alias("m"))
+              .distinct())
+    rank = F.row_number().over(Window.partitionBy("investor_id").orderBy("m"))
+    runs = months.withColumn("run", F.col("m") - rank).groupBy("investor_id", "run").agg(
+        F.count(F.lit(1)).cast("int").alias("length"), F.max("m").alias("last"))
+    best = runs.groupBy("investor_id").agg(F.max(F.struct("length", "last")).alias("b"))
+
+    def first_day(m: Column) -> Column:
+        return F.make_date(F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"), F.lit(1))
+
+    return best.select(
+        "investor_id", F.col("b.length").alias("longest_streak_months"),
+        first_day(F.col("b.last") - F.col("b.length") + 1).alias("streak_start"),
+        first_day(F.col("b.last")).alias("streak_end"))
+
+
+def state_fund_house_penetration(txn: DataFrame, master: DataFrame) -> DataFrame:
+    """Distinct investors per state and fund house, and their share of all
+    investors of the state.
+
+    Each investor of a state becomes one row with the set of their fund houses
+    (few, however often they trade). An extra null entry in the set counts the
+    investor once for the state as a whole."""
+    funds = txn.select("state", "investor_id", "amfi_code").distinct()
+    investors = (funds.join(master.select("amfi_code", "fund_house"), "amfi_code", "left")
+                 .groupBy("state", "investor_id")
+                 .agg(F.collect_set(F.struct("fund_house")).alias("houses")))
+    counted = (investors.select("state", F.explode(F.array_append("houses", F.lit(None))).alias("house"))
+               .groupBy("state", "house").agg(F.count(F.lit(1)).alias("num_investors")))
+    whole_state = F.max(F.when(F.col("house").isNull(), F.col("num_investors"))).over(
+        Window.partitionBy("state"))
+    return (counted.withColumn("state_investors", whole_state).where(F.col("house").isNotNull())
+            .select("state", F.col("house.fund_house").alias("fund_house"), "num_investors",
+                    "state_investors",
+                    (F.col("num_investors") * F.lit(100.0) / F.col("state_investors"))
+                    .alias("penetration_pct")))
