@@ -34,6 +34,21 @@ def _star(spark: SparkSession, data_dir: str, with_keys: bool = False) -> star.S
     return star.build_star(master, _cleaned(spark, data_dir), with_keys=with_keys)
 
 
+def _stored_cleaning(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Clean the named feeds (all by default) and store the results."""
+    return warehouse.store_cleaning(spark, _cleaned(spark, data_dir, *names),
+                                    storage.job_folder(spark, "cleaning"))
+
+
+def _stored_star_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return warehouse.store_star_table(spark, name, df, storage.job_folder(spark, "star_tables"))
+
+
+def _transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact for reports that need neither keys nor funds."""
+    return star.fact_transactions(_clean_txn(spark, data_dir), None, with_keys=False)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,27 +68,27 @@ def coerce_numeric_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid, gap-filled price per fund and date."""
-    return _cleaned(spark, data_dir, "nav_history")["nav_history"].clean()
+    return _stored_cleaning(spark, data_dir, "nav_history")["clean_nav_history"]
 
 
 def clean_investor_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated transactions, first row per transaction id."""
-    return _cleaned(spark, data_dir, "investor_transactions")["investor_transactions"].clean()
+    return _stored_cleaning(spark, data_dir, "investor_transactions")["clean_investor_transactions"]
 
 
 def clean_scheme_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, flagged and de-duplicated monthly performance rows."""
-    return _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"].clean()
+    return _stored_cleaning(spark, data_dir, "scheme_performance")["clean_scheme_performance"]
 
 
 def cleaning_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every cleaning rule of the three feeds."""
-    return cleaning.audit_log(_cleaned(spark, data_dir))
+    return _stored_cleaning(spark, data_dir)["cleaning_audit_log"]
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning removes, with its first failed rule."""
-    return cleaning.rejects(_cleaned(spark, data_dir))
+    return _stored_cleaning(spark, data_dir)["cleaning_rejects"]
 
 
 def dedupe_keep_first_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,42 +100,46 @@ def dedupe_keep_first_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
 def build_dim_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fund dimension with dense keys in master line order."""
-    return star.dim_fund(load_feed(spark, data_dir, "fund_master"))
+    return _stored_star_table(spark, "dim_fund", star.dim_fund(load_feed(spark, data_dir, "fund_master")))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension over every date of the clean facts."""
     c = _cleaned(spark, data_dir)
-    return star.dim_date(c["nav_history"].clean(), c["investor_transactions"].clean(),
-                         c["scheme_performance"].clean())
+    dates = star.dim_date(c["nav_history"].clean(), c["investor_transactions"].clean(),
+                          c["scheme_performance"].clean())
+    return _stored_star_table(spark, "dim_date", dates)
 
 
 def build_fact_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NAV fact keyed to both dimensions."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
     nav = _cleaned(spark, data_dir, "nav_history")["nav_history"].clean()
-    return star.fact_nav(nav, funds)
+    return _stored_star_table(spark, "fact_nav", star.fact_nav(nav, funds))
 
 
 def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction fact keyed to both dimensions."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
     feed = _cleaned(spark, data_dir, "investor_transactions")["investor_transactions"]
-    return star.fact_transactions(feed.clean(with_lineage=True), funds)
+    return _stored_star_table(spark, "fact_transactions",
+                              star.fact_transactions(feed.clean(with_lineage=True), funds))
 
 
 def build_fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly performance fact with 0/1 flags."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
     feed = _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"]
-    return star.fact_performance(feed.clean(with_lineage=True), funds)
+    return _stored_star_table(spark, "fact_performance",
+                              star.fact_performance(feed.clean(with_lineage=True), funds))
 
 
 def build_fact_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly AUM fact."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
     feed = _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"]
-    return star.fact_aum(feed.clean(with_lineage=True), funds)
+    return _stored_star_table(spark, "fact_aum",
+                              star.fact_aum(feed.clean(with_lineage=True), funds))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +186,12 @@ def monthly_avg_nav_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sip_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly SIP totals and growth."""
-    return reports.sip_yoy_growth(_star(spark, data_dir).fact_transactions)
+    return reports.sip_yoy_growth(_transaction_rows(spark, data_dir))
 
 
 def transactions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per investor state."""
-    return reports.transactions_by_state(_star(spark, data_dir).fact_transactions)
+    return reports.transactions_by_state(_transaction_rows(spark, data_dir))
 
 
 def low_expense_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +208,12 @@ def top_funds_by_3y_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction split by type."""
-    return reports.transaction_mix(_star(spark, data_dir).fact_transactions)
+    return reports.transaction_mix(_transaction_rows(spark, data_dir))
 
 
 def kyc_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per state and KYC status."""
-    return reports.kyc_by_state(_star(spark, data_dir).fact_transactions)
+    return reports.kyc_by_state(_transaction_rows(spark, data_dir))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,64 @@
 """Dense surrogate keys 1..N in a given order, without a global sort.
 
 A plain ``row_number()`` over a table-wide order moves every row into one
-task. Instead rows are bucketed by a function that rises with the leading
-order column, each bucket is counted, the running offsets of the (few)
-buckets are broadcast, and a per-bucket ``row_number`` adds to its offset.
-The result is exactly 1..N, the same on every rerun, and each bucket is an
-independent task."""
+task. A row's key is instead the number of rows with a smaller leading value
+plus its rank among the rows that share its leading value, and both parts are
+found in groups that many tasks work on. The result is exactly 1..N, the same
+on every rerun."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _sum_up_to(df: DataFrame, lead: str, weight: Column, buckets: int) -> DataFrame:
+    """Add ``__upto``, the sum of ``weight`` over rows whose unique, numeric
+    ``lead`` is not larger than the row's own.
+
+    Rows are split into equal ranges of ``lead``. The totals before each range,
+    one row per range, are broadcast, so their size follows ``buckets`` and not
+    the data."""
+    value = F.col(lead).cast("long")
+    # Both ends in one scalar subquery: the plan stays lazy and finds them in one pass.
+    ends = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    width = F.floor((ends["hi"] - ends["lo"]) / F.lit(buckets)) + F.lit(1)
+    ranged = df.withColumn("__range", F.floor((value - ends["lo"]) / width).cast("long"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("__range").agg(F.sum(weight).alias("__total"))
+              .select("__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before")))
+    within = (Window.partitionBy("__range").orderBy(lead)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.join(F.broadcast(before), "__range")
+            .withColumn("__upto", F.col("__before") + F.sum(weight).over(within))
+            .drop("__range", "__before"))
+
+
 def assign_dense_keys(
     df: DataFrame,
     key_name: str,
     order: Sequence[str],
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``key_name`` = 1..N following ``order`` (ascending, unique).
+    """Add ``key_name`` = 1..N following ``order`` (ascending, unique together).
 
-    The first order column must be numeric; rows are split into ``buckets``
-    equal-width ranges of it. A hot value of that column lands in one
-    bucket, so callers order by columns whose repeats are bounded (a line
-    number, or a fund code whose rows are at most one per day)."""
-    spark = df.sparkSession
+    The first order column must be numeric. If it is the only one, its values
+    are spread evenly enough for equal ranges, as line numbers are. Otherwise
+    its values may cluster, as fund codes do: rows are then counted per value,
+    only these counts are split into ranges, and each value's rows are ranked on
+    their own. They must fit a task, like a fund's daily prices."""
     if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    lead = order[0]
-    # The range of the lead column, as scalar subqueries: the plan stays one
-    # lazy query and Spark computes the two values once when it runs.
-    lo = df.select(F.min(lead).cast("long")).scalar()
-    hi = df.select(F.max(lead).cast("long")).scalar()
-    width = F.greatest(F.lit(1), F.floor((hi - lo) / F.lit(buckets)) + F.lit(1))
-    bucket = F.floor((F.col(lead).cast("long") - lo) / width).cast("long")
-    tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy("__bucket").count()
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket, so this small window and the broadcast are bounded
-    # by the bucket count, not by the data.
-    offsets = counts.select(
-        "__bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("__offset"))
-    w = Window.partitionBy("__bucket").orderBy(*order)
-    return (tagged.join(F.broadcast(offsets), "__bucket")
-            .withColumn(key_name, (F.col("__offset") + F.row_number().over(w)).cast("long"))
-            .drop("__bucket", "__offset"))
+        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    lead, *rest = order
+    if not rest:
+        keyed = _sum_up_to(df, lead, F.lit(1), buckets)
+        return keyed.withColumn(key_name, F.col("__upto").cast("long")).drop("__upto")
+    values = df.groupBy(lead).agg(F.count(F.lit(1)).alias("__rows"))
+    smaller = _sum_up_to(values, lead, F.col("__rows"), buckets).select(
+        lead, (F.col("__upto") - F.col("__rows")).alias("__smaller"))
+    rank = F.row_number().over(Window.partitionBy(lead).orderBy(*rest))
+    return (df.withColumn("__rank", rank).join(smaller, lead)
+            .withColumn(key_name, (F.col("__smaller") + F.col("__rank")).cast("long"))
+            .drop("__smaller", "__rank"))

@@ -48,9 +48,11 @@ def dim_date(nav: DataFrame, transactions: DataFrame, performance: DataFrame) ->
     return _conform(dates.select([v.alias(k) for k, v in attrs.items()]), "dim_date")
 
 
-def _fund_keys(df: DataFrame, funds: DataFrame) -> DataFrame:
+def _fund_keys(df: DataFrame, funds: DataFrame | None) -> DataFrame:
     """Look up ``fund_key`` by ``amfi_code``; an unknown code keeps a null key
     so that the constraint check reports it instead of an inner join hiding it."""
+    if funds is None:
+        return df.withColumn("fund_key", F.lit(None).cast("long"))
     return df.join(funds.select("amfi_code", "fund_key"), "amfi_code", "left")
 
 
@@ -64,9 +66,11 @@ def fact_nav(nav: DataFrame, funds: DataFrame, with_keys: bool = True) -> DataFr
     return _conform(df, "fact_nav")
 
 
-def fact_transactions(transactions: DataFrame, funds: DataFrame, with_keys: bool = True) -> DataFrame:
+def fact_transactions(transactions: DataFrame, funds: DataFrame | None,
+                      with_keys: bool = True) -> DataFrame:
     """Transaction fact; ``transaction_key`` follows the kept rows' line order.
-    ``transactions`` must carry ``line_no`` (``clean(with_lineage=True)``)."""
+    ``transactions`` must carry ``line_no`` (``clean(with_lineage=True)``).
+    Reports that need no fund pass no ``funds`` and skip the lookup."""
     df = _fund_keys(transactions, funds).withColumn("date_key", date_key("transaction_date"))
     if with_keys:
         df = assign_dense_keys(df, "transaction_key", ["line_no"])

@@ -47,14 +47,32 @@ def stage_feeds(spark: SparkSession, cleaned: Mapping[str, cleaning.CleanedFeed]
     return out
 
 
-def _write_star(star: Star, folder: str) -> None:
-    for name, df in star.tables().items():
-        if name in FACT_SORT:
-            df = (df.withColumn("date_year", (F.col("date_key") / 10000).cast("int"))
-                  .repartition("date_year").sortWithinPartitions(*FACT_SORT[name]))
-            df.write.mode("overwrite").partitionBy("date_year").parquet(f"{folder}/{name}")
-        else:
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+def store_cleaning(spark: SparkSession, cleaned: Mapping[str, cleaning.CleanedFeed],
+                   folder: str) -> dict[str, DataFrame]:
+    """Store the clean feeds with their audit and quarantine under ``folder``,
+    and return the stored tables by name."""
+    staged = stage_feeds(spark, cleaned, f"{folder}/_staging")
+    tables = {f"clean_{name}": feed.clean() for name, feed in staged.items()}
+    tables["cleaning_audit_log"] = cleaning.audit_log(staged)
+    tables["cleaning_rejects"] = cleaning.rejects(staged)
+    write_tables(tables, folder)
+    return read_tables(spark, folder, tables)
+
+
+def store_star_table(spark: SparkSession, name: str, df: DataFrame, folder: str) -> DataFrame:
+    """Write one star table under ``folder`` and return the stored copy.
+
+    Facts are laid out by year. Rows are dealt by fund and day, so neither a long
+    year nor a large fund ends up in one task; every task adds a file to each of
+    the few years."""
+    if name in FACT_SORT:
+        df = (df.repartition("fund_key", "date_key")
+              .withColumn("date_year", (F.col("date_key") / 10000).cast("int"))
+              .sortWithinPartitions("date_year", *FACT_SORT[name]))
+        write_tables({name: df}, folder, {name: "date_year"})
+    else:
+        write_tables({name: df}, folder)
+    return read_tables(spark, folder, [name], STAR_SCHEMAS)[name]
 
 
 def read_star(spark: SparkSession, folder: str, register: bool = False) -> Star:
@@ -68,16 +86,18 @@ def load_star(spark: SparkSession, master: DataFrame,
     """Full refresh of the star under ``folder``: all six tables or none.
 
     The tables are built with keys and written to a fresh, uncommitted
-    version; every rule of ``constraint_violations`` is checked on the
-    written tables; only then is the version committed. If a rule fails the
+    version; every rule of ``constraint_violations`` and the row counts are
+    checked on the written tables; only then is the version committed. If a rule fails the
     version is removed and ``ConstraintError`` is raised, so the tables that
     readers see never change. Returns the version and its row counts."""
     version = storage.new_version(folder)
     staged = stage_feeds(spark, cleaned, f"{version}/_staging")
-    _write_star(build_star(master, staged, with_keys=True), version)
-    stored = read_star(spark, version)
+    built = build_star(master, staged, with_keys=True).tables()
+    stored = Star(**{name: store_star_table(spark, name, df, version) for name, df in built.items()})
     bad = [(r["table_name"], r["rule"], r["violations"])
            for r in constraint_violations(stored).where(F.col("violations") > 0).collect()]
+    bad += [(r["table_name"], "row_count", abs(r["source_count"] - r["loaded_count"]))
+            for r in reconcile(spark, master, staged, version).where("status <> 'OK'").collect()]
     if bad:
         storage.remove_own_folder(spark, version)
         raise ConstraintError(bad)
