@@ -5,7 +5,8 @@ elements, and each line gets a ratio of its characters outside links to its tags
 ratios are smoothed with a Gaussian and clustered by a threshold; lines above it mark the
 content. The region returned is the innermost container that holds the marked lines, so
 short lines inside an article stay. Elements that are never article text (menus, footers,
-adverts, forms, comments and the like) are left out by their tag, role or class.
+adverts, forms, comments and the like) are left out by their tag, role or class, unless
+they hold most of the text: then they are wrappers, like a form around the whole page.
 
 A null or empty page, or one without text, gives an empty text. Repeated rows each give a
 row."""
@@ -20,9 +21,13 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Elements whose content is never article text.
-NEVER = frozenset("head script style noscript template nav footer aside form button select textarea "
-                  "iframe object svg canvas audio video dialog menu".split())
+#: Elements that hold no readable text, whatever their size.
+UNREAD = frozenset("head title script style noscript template button select textarea iframe object svg canvas audio "
+                   "video".split())
+#: Elements whose content is not article text, unless they wrap the article.
+NEVER = UNREAD | frozenset("nav footer aside form dialog menu".split())
+#: Elements that a head can hold; anything else ends it.
+IN_HEAD = frozenset("title base link meta script style noscript template".split())
 #: Words in a class, id or role that mark a part around the article.
 AROUND = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner "
                    "nav navigation navbar menu breadcrumb breadcrumbs sidebar aside complementary footer masthead "
@@ -42,8 +47,13 @@ WHOLE_PAGE = frozenset("html body main article".split())
 class _Lines(HTMLParser):
     """Collects a page's lines as (text, tags, link characters, containers around it)."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        """``wrappers`` are elements, by their number in the page, that are not left out."""
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.elements = self.unread = self.size = self.article_size = 0
+        self.left_out: list[int] = []
+        self.held: dict[int, list[int]] = {}
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.kinds: list[str] = []
         self.open: list[tuple[str, bool]] = []
@@ -58,7 +68,19 @@ class _Lines(HTMLParser):
             self.lines.append((text, self.tags, self.linked, self.around))
         self.text, self.tags, self.linked = [], 0, 0
 
+    def wrapping(self) -> frozenset[int]:
+        """Elements left out that hold most of the page's text or of its articles, links aside."""
+        return frozenset(k for k, (size, in_article) in self.held.items()
+                         if 2 * size > self.size or 2 * in_article > self.article_size)
+
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.elements += 1
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self.flush()
             self.in_link = 0
@@ -76,19 +98,28 @@ class _Lines(HTMLParser):
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             skip = not AROUND.isdisjoint(re.split(r"[\s_-]+", names.lower())) or any(
                 k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        skip = skip and self.elements not in self.wrappers
+        if skip and tag in UNREAD:
+            self.unread += 1
+        elif skip:
+            self.left_out.append(self.elements)
         if skip or tag in CONTAINERS or tag in SELF_CLOSING:
             self.open.append((tag, skip))
             self.skipping += skip
             if tag in CONTAINERS:
                 self.around += (len(self.kinds),)
                 self.kinds.append(tag)
-        elif tag == "header":
+        elif tag == "header" or tag in NEVER:
             self.open.append((tag, False))
 
     def _close(self, count: int) -> None:
         for _ in range(count):
             tag, skip = self.open.pop()
             self.skipping -= skip
+            if skip and tag in UNREAD:
+                self.unread -= 1
+            elif skip:
+                self.left_out.pop()
             if tag in CONTAINERS:
                 self.around = self.around[:-1]
 
@@ -106,6 +137,17 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        size = len(data.strip())
+        if size:
+            self._end_head()
+        if not self.unread and not self.in_link:
+            in_article = size if any(self.kinds[c] in ("article", "main") for c in self.around) else 0
+            self.size += size
+            self.article_size += in_article
+            for element in self.left_out:
+                held = self.held.setdefault(element, [0, 0])
+                held[0] += size
+                held[1] += in_article
         if not self.skipping:
             self.text.append(data)
             if self.in_link:
@@ -123,15 +165,22 @@ def smoothed(ratios: list[float], sigma: float) -> list[float]:
     return out
 
 
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    return parser
+
+
 def main_text(html: str | None, *, sigma: float = 1.0, share: float = 0.8) -> str:
     """The article's blocks, joined by an empty line.
 
     ``sigma`` is the smoothing width in lines; ``share`` is how much of the marked text a
     container without an article element must hold."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
+    parser = _parsed(html or "")
+    if wrappers := parser.wrapping():
+        parser = _parsed(html or "", wrappers)
     lines, kinds = parser.lines, parser.kinds
     if not lines:
         return ""
