@@ -173,11 +173,8 @@ def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
     return parser
 
 
-def main_text(html: str | None, *, sigma: float = 1.0, share: float = 0.8) -> str:
-    """The article's blocks, joined by an empty line.
-
-    ``sigma`` is the smoothing width in lines; ``share`` is how much of the marked text a
-    container without an article element must hold."""
+def main_text(html: str | None, *, sigma: float = 1.0) -> str:
+    """The article's blocks, joined by an empty line. ``sigma`` is the smoothing width in lines."""
     parser = _parsed(html or "")
     if wrappers := parser.wrapping():
         parser = _parsed(html or "", wrappers)
@@ -198,9 +195,10 @@ def main_text(html: str | None, *, sigma: float = 1.0, share: float = 0.8) -> st
     if regions:
         region = max(regions)
         return "\n\n".join(text for text, _, _, around in lines if region in around)
-    region = max((c for c, n in held.items() if n >= share * total), default=None)
-    inside = [i for i in range(marked[0], marked[-1] + 1) if region is None or region in lines[i][3]]
-    return "\n\n".join(lines[i][0] for i in inside)
+    # Otherwise it is the smallest container around all content; links beside it are marked only by smoothing.
+    content = [set(lines[i][3]) for i in marked if len(lines[i][0]) > lines[i][2]]
+    region = max(set.intersection(*content), default=None) if content else None
+    return "\n\n".join(text for text, _, _, around in lines if region is None or region in around)
 
 
 def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url",
