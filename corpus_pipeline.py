@@ -30,8 +30,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources repeated up to twice."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(docs.columns)
+    """All documents, those of small sources repeated up to twice, in the order they are read."""
+    order = ["mix_block", "mix_order"]
+    mixed = mixing.mix_sources(docs, max_repeats=2.0)
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
