@@ -103,8 +103,9 @@ class Segments:
         level = int(np.searchsorted(self.levels, size, "right")) - 1
         sums = np.concatenate([[U(0)], np.cumsum(mixed(ngrams + U(1)))])
         found = []
-        # A set also meets those of the next level that are at most 100 / percent times as large.
-        for at in (level, level + 1) if 100 * size >= self.percent * self.levels[level + 1] else (level,):
+        # A set also meets those of higher levels that are at most 100 / percent times as large.
+        above = int(np.searchsorted(self.levels, 100 * size // self.percent, "right"))
+        for at in range(level, above):
             largest = self.levels[at + 1] - 1
             differing = 2 * largest * (100 - self.percent) // (100 + self.percent)
             count = differing + 2 + differing // 5
