@@ -4,11 +4,12 @@ Patterns find the protected entities: e-mail and IP addresses, payment cards and
 numbers. Other words can reveal an entity too, as a rare name beside an address does. How
 strongly is estimated from the whole corpus: the disclosure of entity ``c`` by term ``t`` is
 their pointwise mutual information divided by the information of ``c``, so 1 means that
-whoever reads ``t`` can infer ``c``. Terms above a threshold are removed from documents that
-mention the entity.
+whoever reads ``t`` can infer ``c``. Terms above a threshold are removed from all documents,
+as they give the entity away where it is not mentioned too.
 
-Only terms seen beside an entity in several different contexts count, so copies of one
-document prove nothing. Null and empty texts have no spans. Rows with a null or repeated id
+Everything is counted in different texts, so copies of one document prove nothing. A term is
+any word or number, and in scripts without spaces also any two neighbouring characters. An
+entity that every text mentions is no secret, and nothing discloses it. Null and empty texts have no spans. Rows with a null or repeated id
 each get their own result. Everything runs as DataFrame expressions."""
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"[\p{L}\p{N}]+"
-#: Words of a context that are whole and long enough to name something.
-TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"[\u0E01-\u0EFF\u1000-\u109F\u1780-\u17D3\u3005-\u3007\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+PAIR = f"(?=({UNSPACED}{{2}}))"
 KINDS = ("email", "ip", "card", "phone", "term")
-CONTEXT_CHARS = 60
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 #: Positions are summed up in runs of so many matches, to keep copying short.
 RUN = 256
 
@@ -52,9 +54,10 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern as structs of start, end and value, in code points."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    pattern = F.lit(pattern)
+    values, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     sizes = F.zip_with(gaps, values, lambda gap, value: F.struct(
         F.char_length(gap).alias("gap"), F.char_length(value).alias("size"), value.alias("value")))
     span = "struct<start:int,end:int,value:string>"
@@ -83,7 +86,7 @@ def base_spans(text: Column) -> Column:
         rank = KINDS.index(kind)
         spans = F.transform(F.filter(located(text, pattern), lambda s: valid(s["value"])), lambda s: F.struct(
             s["start"].alias("start"), F.lit(rank).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
-        return F.when(hint, spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
+        return F.when(hint, spans).otherwise(F.array().cast(SPANS))
 
     has_digits = text.rlike(r"[0-9]{2}|[0-9][\x20.-][0-9]")
     return F.array_sort(F.concat(
@@ -100,70 +103,86 @@ def spans_text(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float, least_contexts: int) -> DataFrame:
+def terms_of(text: Column) -> Column:
+    """The different terms of a text."""
+    pairs = F.when(text.rlike(UNSPACED), F.regexp_extract_all(text, F.lit(PAIR), F.lit(1))).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.array_distinct(F.concat(F.split(text, BETWEEN_WORDS), pairs)), "")
+
+
+def term_spans(text: Column, terms: Column) -> Column:
+    """Where a text has one of its ``terms``; overlapping pairs of characters make one span."""
+    pairs = F.filter(terms, lambda term: term.rlike(f"^{UNSPACED}{{2}}$"))
+    pattern = F.concat(
+        F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"),
+        F.when(F.size(pairs) > 0, F.concat(F.lit("|(?:(?="), F.array_join(pairs, "|"), F.lit(").)+."))).otherwise(""))
+    return F.transform(located(text, pattern), lambda s: F.struct(
+        s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
+
+
+def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float, least_texts: int) -> DataFrame:
     """``entity, term, disclosure`` of terms that reveal an entity.
 
-    ``docs`` has ``text``; ``mentions`` has ``entity``, the text around it as ``context`` and the
-    document's ``row_key``."""
+    ``docs`` has ``text_id`` and ``text``; ``mentions`` has ``entity`` and the ``text_id`` of texts
+    that hold it. Both can repeat."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "disclosure")
-    beside = mentions.select("row_key", "entity", F.xxhash64("context").alias("context_id"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0)))).alias("term"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct(F.xxhash64("context")).alias("n_entity"))
-    information = F.greatest(F.ln(F.lit(float(max(2, docs.count()))) / F.col("n_entity")), F.lit(1e-9))
-    disclosure = lambda n_term: 1 + F.ln(F.col("together") / F.greatest(n_term, "together")) / information
-    # A term is in at least the documents where it stands beside an entity. That alone rules
-    # out common words, before the corpus is searched for the others.
-    near = beside.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
-    (beside.select("entity", "context_id", "term").distinct()
-     .groupBy("entity", "term").agg(F.count("*").alias("together"))
-     .where(F.col("together") >= least_contexts).join(entities, "entity").join(near, "term")
-     .where(disclosure("n_near") >= threshold).write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    terms = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-             .join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    return (pairs.join(terms, "term").select("entity", "term", disclosure("n_term").alias("disclosure"))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    n_texts = docs.select("text_id").distinct().count()
+    mentions = stored(mentions.select("text_id", "entity").distinct(), "mentions")
+    entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+                      .where(F.col("n_entity").between(least_texts, n_texts - 1)), "entities")
+    # Even a term that stands in every text of an entity discloses too little if it is in more than these.
+    information = F.ln(F.lit(float(n_texts)) / F.col("n_entity"))
+    most = F.col("n_entity") * F.exp((1 - threshold) * information) + 1e-6
+    most_of_all = entities.agg(F.max(most)).first()[0] or 0.0
+    terms = stored(docs.select("text_id", "text").dropDuplicates(["text_id"]).select(F.explode(terms_of(F.lower("text"))).alias("term"))
+                   .groupBy("term").agg(F.count("*").alias("n_term"))
+                   .where(F.col("n_term").between(least_texts, most_of_all)), "terms").where(F.col("n_term") >= least_texts)
+    known = stored(mentions.join(entities, "entity").select("text_id", "entity", "n_entity"), "known").where("n_entity > 1")
+    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+        beside = stored(docs.select("text_id", "text").join(known.select("text_id").distinct(), "text_id")
+                        .dropDuplicates(["text_id"]).select("text_id", F.explode(terms_of(F.lower("text"))).alias("term"))
+                        .join(terms, "term"), "beside")
+    disclosure = 1 + F.ln(F.col("together") / F.col("n_term")) / information
+    return (beside.join(known, "text_id").where(F.col("n_term") <= most)
+            .groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("together"))
+            .where(F.col("together") >= least_texts).select("entity", "term", disclosure.alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
-def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_contexts: int = 5,
+def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_texts: int = 2,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, row_key, base, spans`` for every row; both are arrays of spans.
 
-    ``row_key`` is a hash of id and text, to join the spans to documents again."""
+    ``row_key`` is a hash of id and text, to join the spans to documents again. A term needs
+    ``least_texts`` different texts that hold it and the entity."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "pii")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-
-    around = lambda s: F.concat(
-        F.lit(" "), F.col("text").substr(F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                         F.least(s["start"], F.lit(CONTEXT_CHARS))),
-        F.lit(" "), F.col("text").substr(s["end"] + 1, F.lit(CONTEXT_CHARS)), F.lit(" "))
-    (rows.withColumn("base", base_spans(F.col("text")))
-     .select("doc_id", "row_key", "base", F.transform("base", around).alias("contexts"))
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text")).withColumn("text_id", F.xxhash64("text"))
+
+    (rows.select("doc_id", "row_key", "text_id", base_spans(F.col("text")).alias("base"))
      .write.parquet(f"{folder}/base"))
     base = spark.read.parquet(f"{folder}/base")
-    entity = F.xxhash64(F.col("m.base.kind"), F.lower("m.base.value"))
-    mentions = base.where(F.size("base") > 0).select("row_key", F.explode(F.arrays_zip("base", "contexts")).alias("m")).select(
-        "row_key", entity.alias("entity"), F.col("m.contexts").alias("context"))
-    (disclosing_terms(rows, mentions, threshold=threshold, least_contexts=least_contexts)
-     .write.parquet(f"{folder}/disclosing"))
-    (mentions.select("row_key", "entity").distinct().join(spark.read.parquet(f"{folder}/disclosing"), "entity")
-     .groupBy("row_key").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/affected"))
-
-    affected = spark.read.parquet(f"{folder}/affected").where(F.size("terms") > 0)
-    revealing = F.transform(
-        F.filter(located(F.col("text"), WORD), lambda s: F.array_contains("terms", F.lower(s["value"]))),
-        lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end"),
-                           s["value"].alias("value")))
+    mentions = base.where(F.size("base") > 0).select("text_id", F.explode("base").alias("m")).select(
+        "text_id", F.xxhash64("m.kind", F.lower("m.value")).alias("entity"))
+    (disclosing_terms(rows, mentions, threshold=threshold, least_texts=least_texts)
+     .groupBy("term").agg(F.max("disclosure").alias("disclosure")).write.parquet(f"{folder}/disclosing"))
+    disclosing = spark.read.parquet(f"{folder}/disclosing").where(F.col("disclosure") >= threshold)
     with session_settings(spark, FILTER_BEFORE_SHUFFLE):
-        (rows.join(affected, "row_key").select("row_key", revealing.alias("more"))
+        (rows.select("row_key", F.explode(terms_of(F.col("text"))).alias("written"))
+         .withColumn("term", F.lower("written")).join(disclosing, "term")
+         .groupBy("row_key").agg(F.collect_set("written").alias("terms")).write.parquet(f"{folder}/affected"))
+        affected = spark.read.parquet(f"{folder}/affected").where(F.size("terms") > 0)
+        (rows.join(affected, "row_key").select("row_key", term_spans(F.col("text"), F.col("terms")).alias("more"))
          .write.parquet(f"{folder}/more"))
     more = spark.read.parquet(f"{folder}/more").dropDuplicates(["row_key"])
-    apart = F.filter(F.coalesce("more", F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")),
+    apart = F.filter(F.coalesce("more", F.array().cast(SPANS)),
                      lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return base.join(more, "row_key", "left").select(
         "doc_id", "row_key", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
