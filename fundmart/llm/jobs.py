@@ -1,13 +1,16 @@
 """Runnable corpus jobs: one function per query, each taking ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet
-tables."""
+``data_dir`` holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as
+Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fundmart.llm import bpe, exact_dedup, html_text, jaccard_join, mixing, pii, quality, toxicity, vector_search, warc
+from fundmart.llm import (
+    bpe, exact_dedup, html_text, jaccard_join, lexical_search, mixing, neighbours, pii, quality, toxicity, vector_search,
+    warc, whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +45,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four leading principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten near neighbours of every hundredth vector among all others."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to find leaked test passages."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run reads, how often and in which block."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
