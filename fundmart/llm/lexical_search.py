@@ -18,6 +18,7 @@ all; a null query id and a query without terms find nothing."""
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 import zlib
@@ -31,9 +32,9 @@ from pyspark.sql import DataFrame, functions as F
 from fundmart.llm.ranking import best_rows
 
 #: Coordinates of a sketch. More of them cost memory and give closer bounds.
-WIDTH = 4096
+WIDTH = 1 << 14
 #: Documents whose sketches are held at a time.
-SLICE = 256
+SLICE = 128
 #: Lower-cases A to Z and turns every ASCII character that is no letter or digit into a space.
 FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
@@ -56,8 +57,8 @@ class Queries:
     """Queries with weighted terms, and the best documents seen for each of them."""
 
     def __init__(self, terms: list[list[bytes]], weights: dict[bytes, int], k: int) -> None:
-        self.terms = [[(t, weights[t]) for t in query] for query in terms]
-        self.weights = np.array([w for query in self.terms for _, w in query], np.int64)
+        self.terms = [{t: weights[t] for t in query} for query in terms]
+        self.weights = np.array([w for query in self.terms for w in query.values()], np.int64)
         self.places = np.array([zlib.crc32(t) % WIDTH for query in terms for t in query])
         self.starts = np.cumsum([0] + [len(query) for query in terms[:-1]])
         self.k, self.best = k, [[] for _ in terms]
@@ -65,35 +66,41 @@ class Queries:
         self.least = np.ones(len(terms), np.int64)
         self.last_id = np.full(len(terms), np.iinfo(np.int64).max)
 
-    def bounds(self, counts: list[Counter], lengths: np.ndarray) -> np.ndarray:
-        """For each document and query, a score that the exact one cannot exceed."""
-        rows = np.repeat(np.arange(len(counts)), [len(c) for c in counts])
-        places = np.array([zlib.crc32(t) % WIDTH for c in counts for t in c], np.int64)
-        sketches = np.zeros((len(counts), WIDTH), np.int64)
-        tf = np.array([n for c in counts for n in c.values()], np.int64)
-        np.maximum.at(sketches, (rows, places), 10 ** 9 * tf // (1000 * tf + 20 * lengths[rows]))
-        return np.add.reduceat(sketches[:, self.places] * self.weights, self.starts, axis=1)
-
-    def score(self, query: int, counts: Counter, length: int) -> int:
-        return sum(w * (10 ** 9 * tf // (1000 * tf + 20 * length)) for t, w in self.terms[query] if (tf := counts.get(t)))
-
-    def offer(self, ids: np.ndarray, counts: list[Counter], lengths: np.ndarray) -> None:
-        """Let some documents compete for every query."""
-        bounds = self.bounds(counts, lengths)
-        able = (bounds > self.least) | (bounds == self.least) & (ids[:, None] <= self.last_id)
-        for query in np.flatnonzero(able.any(0)):
-            rows = np.flatnonzero(able[:, query])
-            best = self.best[query]
-            for row in rows[np.argsort(-bounds[rows, query], kind="stable")]:
-                if bounds[row, query] < self.least[query]:
+    def bounds(self, impacts: list[dict[bytes, int]]) -> np.ndarray:
+        """For each query and document, a score that the exact one cannot exceed."""
+        places = np.array([zlib.crc32(t) % WIDTH for found in impacts for t in found])
+        rows = np.repeat(np.arange(len(impacts)), [len(found) for found in impacts])
+        sketches = np.zeros((WIDTH, len(impacts)), np.int64)
+        np.maximum.at(sketches, (places, rows), np.array([i for found in impacts for i in found.values()], np.int64))
+        return np.add.reduceat(sketches[self.places] * self.weights[:, None], self.starts, axis=0)
+
+    def score(self, query: int, impacts: dict[bytes, int]) -> int:
+        weights = self.terms[query]
+        return sum([weights[t] * impacts[t] for t in weights.keys() & impacts.keys()])
+
+    def offer(self, ids: np.ndarray, impacts: list[dict[bytes, int]]) -> None:
+        """Let documents, given by the impacts of their terms, compete for every query."""
+        bounds = self.bounds(impacts)
+        able = (bounds > self.least[:, None]) | (bounds == self.least[:, None]) & (ids <= self.last_id[:, None])
+        for query in np.flatnonzero(able.any(1)):
+            rows, best = np.flatnonzero(able[query]), self.best[query]
+            for row in rows[np.argsort(-bounds[query, rows], kind="stable")]:
+                if bounds[query, row] < self.least[query]:
                     break
-                score = self.score(query, counts[row], int(lengths[row]))
+                score = self.score(query, impacts[row])
                 if score > 0:
                     (heapq.heappush if len(best) < self.k else heapq.heappushpop)(best, (score, -int(ids[row])))
                 if len(best) == self.k:
                     self.least[query], self.last_id[query] = best[0][0], -best[0][1]
 
 
+def impacts_of(terms: list[bytes], n_docs: int, n_terms: int) -> dict[bytes, int]:
+    """The impact of each term of a document, given the number of documents and of all their terms."""
+    length = 50 + 50 * len(terms) * n_docs // n_terms
+    by_count = functools.cache(lambda n: 10 ** 9 * n // (1000 * n + 20 * length))
+    return {t: by_count(n) for t, n in Counter(terms).items()}
+
+
 def _statistics(docs: DataFrame, vocabulary: frozenset[bytes]) -> tuple[int, int, dict[bytes, int]]:
     """How many documents have terms, how many terms they have, and how many hold each word of the vocabulary."""
 
@@ -155,8 +162,8 @@ def _search_block(texts: DataFrame, asked: DataFrame, k: int) -> DataFrame:
                 rows = [(doc_id, words) for doc_id, text in zip(part.column(0).to_pylist(), _utf8(part.column(1)))
                         if doc_id is not None and (words := terms_of(text))]
                 if rows:
-                    lengths = np.array([50 + 50 * len(words) * n_docs // n_terms for _, words in rows], np.int64)
-                    queries.offer(np.array([i for i, _ in rows], np.int64), [Counter(words) for _, words in rows], lengths)
+                    queries.offer(np.array([i for i, _ in rows], np.int64),
+                                  [impacts_of(words, n_docs, n_terms) for _, words in rows])
         hits = [(item, -doc, score) for item, best in zip(items, queries.best) for score, doc in best]
         if hits:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits)],
