@@ -3,10 +3,11 @@
 The standard library's parser streams a page's events. They are cut into lines at block
 elements, and each line gets a ratio of its characters outside links to its tags. The
 ratios are smoothed with a Gaussian and clustered by a threshold; lines above it mark the
-content. The region returned is the innermost container that holds the marked lines, so
-short lines inside an article stay. Elements that are never article text (menus, footers,
-adverts, forms, comments and the like) are left out by their tag, role or class, unless
-they hold most of the text: then they are wrappers, like a form around the whole page.
+content. The region returned is every article element that holds marked lines, else the
+main element, else the smallest container around all marked lines. So short lines inside an
+article stay. Elements that are never article text (menus, footers, adverts, forms, comments
+and the like) are left out by their tag, role or class, however long they are, unless the
+page's first article is inside them.
 
 A null or empty page, or one without text, gives an empty text. Repeated rows each give a
 row."""
@@ -21,19 +22,24 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Elements that hold no readable text, whatever their size.
-UNREAD = frozenset("head title script style noscript template button select textarea iframe object svg canvas audio "
-                   "video".split())
 #: Elements whose content is not article text, unless they wrap the article.
-NEVER = UNREAD | frozenset("nav footer aside form dialog menu".split())
+NEVER = frozenset("head title script style noscript template button select textarea iframe object svg canvas audio "
+                  "video nav footer aside form dialog menu".split())
 #: Elements that a head can hold; anything else ends it.
 IN_HEAD = frozenset("title base link meta script style noscript template".split())
 #: Words in a class, id or role that mark a part around the article.
 AROUND = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner "
-                   "nav navigation navbar menu breadcrumb breadcrumbs sidebar aside complementary footer masthead "
-                   "header contentinfo notice cookie cookies consent gdpr alert popup modal overlay newsletter "
-                   "subscribe subscription signup login share sharing social related recommended comment comments "
-                   "disqus replies respond search pagination pager skip hidden".split())
+                   "nav navigation navbar menu breadcrumb breadcrumbs sidebar aside complementary footer contentinfo "
+                   "notice cookie cookies consent gdpr alert popup modal overlay newsletter subscribe subscription "
+                   "signup login share sharing social related recommended comment comments disqus replies respond "
+                   "search pagination pager skip hidden".split())
+#: The same for what stands above an article; inside one, it is the article's own header.
+ABOVE = frozenset("header masthead".split())
+#: Words that can stand beside those in a name with hyphens. With any other word, as in "entry-header"
+#: or "has-sidebar", the name says something else.
+BESIDE = frozenset("site page global top bottom left right primary secondary sticky wrapper wrap container inner outer box "
+                   "bar list item items body area block panel widget unit slot links link posts form buttons icons "
+                   "text message policy".split())
 BLOCKS = frozenset("address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 "
                    "h4 h5 h6 header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr "
                    "ul".split()) | NEVER
@@ -41,7 +47,17 @@ CONTAINERS = frozenset("html body main article section div td blockquote".split(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new element of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-WHOLE_PAGE = frozenset("html body main article".split())
+WHOLE_PAGE = frozenset("html body main".split())
+
+
+def _is_around(names: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a part around the article."""
+    marks = AROUND if in_article else AROUND | ABOVE
+    for name in names.lower().split():
+        words = set(re.split("[_-]+", name)) - {""}
+        if words & marks and words <= marks | BESIDE:
+            return True
+    return False
 
 
 class _Lines(HTMLParser):
@@ -51,9 +67,10 @@ class _Lines(HTMLParser):
         """``wrappers`` are elements, by their number in the page, that are not left out."""
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
-        self.elements = self.unread = self.size = self.article_size = 0
-        self.left_out: list[int] = []
-        self.held: dict[int, list[int]] = {}
+        self.elements = 0
+        self.left_out: list[tuple[int, str]] = []
+        self.around_article: frozenset[int] | None = None
+        self.around_title: frozenset[int] | None = None
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.kinds: list[str] = []
         self.open: list[tuple[str, bool]] = []
@@ -69,9 +86,8 @@ class _Lines(HTMLParser):
         self.text, self.tags, self.linked = [], 0, 0
 
     def wrapping(self) -> frozenset[int]:
-        """Elements left out that hold most of the page's text or of its articles, links aside."""
-        return frozenset(k for k, (size, in_article) in self.held.items()
-                         if 2 * size > self.size or 2 * in_article > self.article_size)
+        """Elements left out that the page's first article is in, or forms that its title is in."""
+        return (self.around_article or frozenset()) | (self.around_title or frozenset())
 
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -93,16 +109,19 @@ class _Lines(HTMLParser):
             return
         if tag == "a":
             self.in_link = 1
-        skip = tag in NEVER or tag == "header" and not any(t == "article" for t, _ in self.open)
+        in_article = any(self.kinds[c] in ("article", "main") for c in self.around)
+        skip = tag in NEVER or tag == "header" and not in_article
         if not skip and attrs and tag not in WHOLE_PAGE:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            skip = not AROUND.isdisjoint(re.split(r"[\s_-]+", names.lower())) or any(
+            skip = _is_around(names, in_article) or any(
                 k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        if tag in ("article", "main") and not skip and self.around_article is None:
+            self.around_article = frozenset(element for element, _ in self.left_out)
+        if tag == "h1" and self.around_title is None:
+            self.around_title = frozenset(element for element, kind in self.left_out if kind == "form")
         skip = skip and self.elements not in self.wrappers
-        if skip and tag in UNREAD:
-            self.unread += 1
-        elif skip:
-            self.left_out.append(self.elements)
+        if skip:
+            self.left_out.append((self.elements, tag))
         if skip or tag in CONTAINERS or tag in SELF_CLOSING:
             self.open.append((tag, skip))
             self.skipping += skip
@@ -116,9 +135,7 @@ class _Lines(HTMLParser):
         for _ in range(count):
             tag, skip = self.open.pop()
             self.skipping -= skip
-            if skip and tag in UNREAD:
-                self.unread -= 1
-            elif skip:
+            if skip:
                 self.left_out.pop()
             if tag in CONTAINERS:
                 self.around = self.around[:-1]
@@ -137,17 +154,8 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        size = len(data.strip())
-        if size:
+        if data.strip():
             self._end_head()
-        if not self.unread and not self.in_link:
-            in_article = size if any(self.kinds[c] in ("article", "main") for c in self.around) else 0
-            self.size += size
-            self.article_size += in_article
-            for element in self.left_out:
-                held = self.held.setdefault(element, [0, 0])
-                held[0] += size
-                held[1] += in_article
         if not self.skipping:
             self.text.append(data)
             if self.in_link:
@@ -185,16 +193,11 @@ def main_text(html: str | None, *, sigma: float = 1.0) -> str:
     mean = sum(ratios) / len(ratios)
     threshold = min(mean, math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)))
     marked = [i for i, r in enumerate(ratios) if r >= threshold]
-    held: dict[int, int] = {}
-    for i in marked:
-        for container in lines[i][3]:
-            held[container] = held.get(container, 0) + len(lines[i][0])
-    total = sum(len(lines[i][0]) for i in marked)
-    # An article or main element is the region if it holds most of the content.
-    regions = [c for c, n in held.items() if kinds[c] in ("article", "main") and 2 * n >= total]
-    if regions:
-        region = max(regions)
-        return "\n\n".join(text for text, _, _, around in lines if region in around)
+    for kind in ("article", "main"):
+        # The outermost such elements that hold marked lines.
+        regions = {next((c for c in lines[i][3] if kinds[c] == kind), None) for i in marked} - {None}
+        if regions:
+            return "\n\n".join(text for text, _, _, around in lines if not regions.isdisjoint(around))
     # Otherwise it is the smallest container around all content; links beside it are marked only by smoothing.
     content = [set(lines[i][3]) for i in marked if len(lines[i][0]) > lines[i][2]]
     region = max(set.intersection(*content), default=None) if content else None
