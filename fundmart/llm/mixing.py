@@ -12,7 +12,8 @@ documents and part of one more, in an order that a hash permutes anew for each p
 each block has the target weights, and no task holds a whole source.
 
 A null source is a source of its own. Null and empty texts count one token. Rows that
-repeat an id are separate documents. An empty table gives an empty result."""
+repeat an id are separate documents. An empty table gives an empty result. Columns that have
+one of the names added are replaced."""
 
 from __future__ import annotations
 
@@ -69,6 +70,7 @@ def mix_sources(docs: DataFrame, *, max_repeats: float = 2.0, target_entropy: fl
     ``target_entropy`` (in nats) replaces that limit."""
     spark = docs.sparkSession
     source = F.col(source_col)
+    docs = docs.drop("mix_weight")
     counted = docs.withColumn("mix_tokens", count_tokens(F.col(text_col)))
     folder = storage.job_folder(spark, "mixing")
     counted.groupBy(source.alias("mix_source")).agg(F.sum("mix_tokens").alias("tokens")).write.parquet(f"{folder}/sources")
@@ -79,21 +81,21 @@ def mix_sources(docs: DataFrame, *, max_repeats: float = 2.0, target_entropy: fl
     power = F.pow("share", F.lit(exponent))
     sums = sources.agg(F.sum(power).alias("powers"), F.min(power / F.col("share")).alias("least")).first()
     targets = sources.select(
-        "mix_source", (power / F.lit(sums["powers"] or 1.0)).alias("mix_weight"),
-        (power / F.col("share") / F.lit(sums["least"] or 1.0)).alias("repeats"))
+        F.col("mix_source").alias("__source"), (power / F.lit(sums["powers"] or 1.0)).alias("mix_weight"),
+        (power / F.col("share") / F.lit(sums["least"] or 1.0)).alias("__repeats"))
 
     blocks = max(1, round(total / block_tokens))
     row_key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
-    dealt = (counted.join(targets, source.eqNullSafe(F.col("mix_source")))
+    dealt = (counted.join(targets, source.eqNullSafe(F.col("__source")))
              .withColumn("mix_block", F.pmod(row_key, F.lit(blocks)).cast("int"))
              .withColumn("__order", F.xxhash64(F.lit(seed + 1), row_key)))
     # Whole passes take every document; the last one stops at the block's budget.
-    same = Window.partitionBy("mix_source", "mix_block")
+    same = Window.partitionBy("__source", "mix_block")
     before = same.orderBy("__order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    budget = (F.col("repeats") - F.floor("repeats")) * F.sum("mix_tokens").over(same)
+    budget = (F.col("__repeats") - F.floor("__repeats")) * F.sum("mix_tokens").over(same)
     in_last = F.sum("mix_tokens").over(before) - F.col("mix_tokens") / 2 <= budget
-    passes = F.floor("repeats") + F.when(in_last & (budget > 0), 1).otherwise(0)
+    passes = F.floor("__repeats") + F.when(in_last & (budget > 0), 1).otherwise(0)
     return (dealt.withColumn("__passes", passes.cast("int"))
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("__passes"))))
             .withColumn("mix_order", F.xxhash64("__order", "mix_pass"))
-            .drop("mix_source", "repeats", "__order", "__passes"))
+            .drop("__source", "__repeats", "__order", "__passes"))
