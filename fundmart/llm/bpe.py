@@ -21,6 +21,7 @@ from itertools import repeat
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 #: How byte-level vocabularies split text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -172,8 +173,8 @@ _encoders: dict[str, Encoder] = {}
 
 
 def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, id_col: str = "doc_id",
-                     text_col: str = "text", with_ids: bool = True) -> DataFrame:
-    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` for every document.
+                     text_col: str = "text", with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` and the columns to ``keep`` for every document.
 
     ``tokenizer`` is a byte-level BPE file; by default ``byte_bpe_50k.json`` in the folder
     that ``TOKENIZER_DIR`` names. It is read once and sent to the executors."""
@@ -210,9 +211,9 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, id_col: s
                      else pa.nulls(len(rows), pa.list_(pa.int32())))
             counts, *digests = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), lists, pa.array(counts, pa.int64()), *map(pa.array, digests)],
-                names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column(0), lists, pa.array(counts, pa.int64()), *map(pa.array, digests), *batch.columns[2:]],
+                names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256", *keep])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(
-        encode, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *keep)
+    schema = StructType.fromDDL("doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(encode, StructType(schema.fields + rows.schema.fields[2:]))
