@@ -37,8 +37,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs)
+    """Token ids of every document. ``read_file, read_row`` sort them into the order of the mix,
+    which is the order of the stored rows and not the one in which Spark reads the files."""
+    place = docs.select("*", F.col("_metadata.file_name").alias("read_file"), F.col("_metadata.row_index").alias("read_row"))
+    return bpe.encode_documents(place, keep=["read_file", "read_row"])
 
 
 STAGES = [
