@@ -14,7 +14,7 @@ length. An empty table gives an empty result."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -27,8 +27,8 @@ STATE_ON_DISK = {
     # Many small stores would otherwise each reserve megabytes that they never fill.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-#: Lets a Bloom filter of the digests hit keep other texts out of the shuffle, at any size.
-FILTER_BEFORE_SHUFFLE = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+#: The largest Bloom filter, 32 MB. With more than about 30 million keys it lets more rows pass.
+MOST_FILTER_BITS = 1 << 28
 
 
 def without_white_space(text: Column) -> Column:
@@ -57,6 +57,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def filter_before_shuffle(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
+    """Lets a Bloom filter of a join's ``keys`` keep other rows out of the shuffle.
+
+    By default Spark filters only very large tables, and only by few keys. The smaller side
+    must be a table with a condition, and the key a column or function of the larger one."""
+    setting, bits = "spark.sql.optimizer.runtime.bloomFilter.", min(10 * max(keys, 1000), MOST_FILTER_BITS)
+    return session_settings(spark, {
+        f"{setting}applicationSideScanSizeThreshold": "0", f"{setting}creationSideThreshold": str(1 << 62),
+        f"{setting}expectedNumItems": str(max(keys, 1000)), f"{setting}maxNumItems": str(max(keys, 1000)),
+        f"{setting}numBits": str(bits), f"{setting}maxNumBits": str(bits)})
+
+
 def _keep_state(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream the digests in ``folder`` through keyed state; one row per digest."""
     arrivals, groups = f"{folder}/arrivals", f"{folder}/groups"
@@ -111,7 +123,7 @@ def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
               .groupBy("digest", "body").agg(F.count("*").alias("n"))
               .join(hits.select("digest"), "digest", "left_semi"))
     collided = bodies.groupBy("digest").agg(F.count("*").alias("bodies")).where("bodies > 1")
-    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+    with filter_before_shuffle(spark, hits.count()):
         collided.write.parquet(f"{folder}/collided")
     collided = spark.read.parquet(f"{folder}/collided").select("digest")
 

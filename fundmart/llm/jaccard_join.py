@@ -11,7 +11,8 @@ segments, so several segments are the same in both, and each document can leave
 one of that number. It leaves out those that most documents have, so a passage or line that
 many share does not bring them together unless little else differs. Documents that share a
 remaining segment belong to the same family, and each family gets a tree. No similar pair
-is lost.
+is lost. Each segment is shuffled once; those found to be common in a sample of the documents
+are spread over many tasks.
 Equal sets are folded before, and large families are split into blocks whose trees are
 joined pairwise, so one task never holds more than two blocks.
 
@@ -26,20 +27,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fundmart import storage
 from fundmart.llm.components import connected_components
-from fundmart.llm.exact_dedup import FILTER_BEFORE_SHUFFLE, session_settings
+from fundmart.llm.exact_dedup import filter_before_shuffle
 
 U = np.uint64
 #: Documents whose sizes differ by less than this factor share segments.
-SIZE_STEP = 1.25
+SIZE_STEP = 1.6
 LEAF = 16
 LINK_SCHEMA = "a long, b long"
-SEGMENTS = pa.list_(pa.struct({"level": pa.int32(), "spare": pa.int32(), "marks": pa.list_(pa.int64())}))
-PROFILE_SCHEMA = ("doc_id long, n_shingles long, set_id long, "
-                  "segments array<struct<level: int, spare: int, marks: array<long>>>")
+PROFILE_SCHEMA = "doc_id long, n_shingles long, set_id long"
+MARK_SCHEMA = "set_id long, level int, spare int, mark long"
+#: A segment is common if more than ``COMMON`` of about ``SAMPLE`` documents have it.
+SAMPLE, COMMON = 20_000, 40
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -92,17 +94,16 @@ class Segments:
         while self.levels[-1] < 1 << 40:
             self.levels.append(max(self.levels[-1] + 1, int(self.levels[-1] * SIZE_STEP)))
 
-    def signatures(self, ngrams: np.ndarray) -> list[dict]:
-        """For each level, the set's segments and how many of them it can spare.
+    def signatures(self, ngrams: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each level, how many of its segments the set can spare, and their marks.
 
         Similar sets differ in at most ``differing`` segments, so of any ``differing + 1`` one is
         the same in both. If all sets spare the first segments of one common order, it is kept by both."""
         size = len(ngrams)
         if size < self.levels[0]:
-            return []
+            return
         level = int(np.searchsorted(self.levels, size, "right")) - 1
         sums = np.concatenate([[U(0)], np.cumsum(mixed(ngrams + U(1)))])
-        found = []
         # A set also meets those of higher levels that are at most 100 / percent times as large.
         above = int(np.searchsorted(self.levels, 100 * size // self.percent, "right"))
         for at in range(level, above):
@@ -112,10 +113,12 @@ class Segments:
             edges = np.r_[np.searchsorted(ngrams, np.arange(count, dtype=U) * U(2 ** 64 // count)), size]
             marks = mixed(sums[edges[1:]] - sums[edges[:-1]] + np.arange(count, dtype=U) * U(0x9E3779B97F4A7C15) + U(at))
             filled = edges[1:] > edges[:-1]
+            # This set's own partners can be smaller than the largest of the level.
+            differing = (size + min(largest, 100 * size // self.percent)) * (100 - self.percent) // (100 + self.percent)
             # Empty segments say little; they count only where too few others could be shared.
             spare = int(filled.sum()) - differing - 1
-            found.append({"level": at, "spare": max(spare, 0), "marks": (marks[filled] if spare >= 0 else marks).view(np.int64)})
-        return found
+            # 48 bits tell segments apart well enough and take less room in the shuffle.
+            yield at, max(spare, 0), ((marks[filled] if spare >= 0 else marks) >> U(16)).view(np.int64)
 
 
 class SignatureTree:
@@ -231,36 +234,56 @@ def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, block_
         return spark.read.parquet(f"{folder}/{name}")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, segments, seen = Hasher(), Segments(percent), set()
+        hasher = Hasher()
         for batch in batches:
-            ids, sizes, sets, marks = batch.column(0).to_pylist(), [], [], []
-            for doc_id, text in zip(ids, batch.column(1)):
-                ngrams = hasher.ngrams(text.as_py(), words)
-                sizes.append(len(ngrams))
-                sets.append(_set_id(ngrams) if len(ngrams) else None)
-                # Equal sets have equal signatures: once per task is enough.
-                known = doc_id is None or sets[-1] in seen
-                marks.append(None if known else segments.signatures(ngrams))
-                if not known and len(seen) < 1_000_000:
-                    seen.add(sets[-1])
+            found = [hasher.ngrams(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(marks, SEGMENTS)], names=["doc_id", "n_shingles", "set_id", "segments"])
+                [batch.column(0), pa.array([len(ngrams) for ngrams in found], pa.int64()),
+                 pa.array([_set_id(ngrams) if len(ngrams) else None for ngrams in found], pa.int64())],
+                names=["doc_id", "n_shingles", "set_id"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, segments, seen = Hasher(), Segments(percent), set()
+        for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
+            found = []
+            for text in part.column(1):
+                ngrams = hasher.ngrams(text.as_py(), words)
+                # Equal sets have equal segments: once per task is enough.
+                if len(ngrams) and (set_id := _set_id(ngrams)) not in seen:
+                    found += [(set_id, *signature) for signature in segments.signatures(ngrams)]
+                    if len(seen) < 1_000_000:
+                        seen.add(set_id)
+            if found:
+                *each, marks = zip(*found)
+                sizes = [len(m) for m in marks]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.array(c, k), sizes)) for c, k in zip(each, (np.int64, np.int32, np.int32))]
+                    + [pa.array(np.concatenate(marks))], names=["set_id", "level", "spare", "mark"])
 
     profiles = stored(texts.mapInArrow(profile, PROFILE_SCHEMA), "profiles")
     sets = (profiles.where("doc_id is not null and set_id is not null")
             .groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
 
+    # Marks that many sets have; the sample bounds how many there can be.
+    linkable = texts.where("doc_id is not null")
+    sampled = linkable.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-max(profiles.count(), 1) // SAMPLE))) == 0)
+    common = stored(sampled.mapInArrow(mark, MARK_SCHEMA).groupBy("mark").agg(F.count_distinct("set_id").alias("usual"))
+                    .where(F.col("usual") > COMMON), "common")
+
     # Each set keeps the segments it shares with others, without the most common ones that it can spare.
-    marks = (profiles.select("set_id", F.inline("segments"))
-             .select("set_id", "level", "spare", F.explode("marks").alias("mark")))
-    shared = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"), "shared").where("n > 1")
-    common_first = F.sort_array(F.collect_set(F.struct("n", "mark")), asc=False)
-    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
-        kept = stored(marks.join(shared, "mark").groupBy("set_id", "level", "spare").agg(common_first.alias("found"))
-                      .where(F.size("found") > F.col("spare"))
-                      .select("set_id", F.explode(F.slice("found", F.col("spare") + 1, F.size("found"))).alias("found"))
-                      .select("set_id", "found.mark"), "kept")
+    spread = F.when(F.col("usual").isNotNull(), F.pmod(F.xxhash64("set_id"), F.lit(1000)).cast("int")).otherwise(-1)
+    same = Window.partitionBy("mark", "spread")
+    marks = (linkable.mapInArrow(mark, MARK_SCHEMA).join(F.broadcast(common), "mark", "left").withColumn("spread", spread)
+             .select("set_id", "level", "spare", "usual", "spread", "mark")
+             .withColumns({"n": F.count("*").over(same), "least": F.min("set_id").over(same), "most": F.max("set_id").over(same)})
+             .where("usual is not null or least < most"))
+    # One order for all sets: common marks first, then by how many rows have them.
+    common_first = F.sort_array(F.collect_set(F.struct(
+        F.coalesce("usual", F.lit(0)).alias("usual"), F.when(F.col("usual").isNull(), F.col("n")).otherwise(0).alias("n"), "mark")), asc=False)
+    kept = stored(marks.groupBy("set_id", "level", "spare").agg(common_first.alias("found"))
+                  .where(F.size("found") > F.col("spare"))
+                  .select("set_id", F.explode(F.slice("found", F.col("spare") + 1, F.size("found"))).alias("found"))
+                  .select("set_id", "found.mark"), "kept")
 
     # Families: sets that share a kept segment, linked through the smallest set that has it.
     least = kept.groupBy("mark").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
@@ -270,7 +293,7 @@ def link_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, block_
     families = stored(families, "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
     members = stored(families.join(sizes, "family").join(sets, "set_id"), "members").where("members > 1")
-    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+    with filter_before_shuffle(spark, members.count()):
         found = stored(texts.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id")
                        .select("family", "members", "set_id", "text"), "texts")
 

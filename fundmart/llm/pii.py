@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fundmart import storage
-from fundmart.llm.exact_dedup import FILTER_BEFORE_SHUFFLE, session_settings
+from fundmart.llm.exact_dedup import filter_before_shuffle
 
 #: Possessive forms of the patterns match the same spans without backtracking.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -143,7 +143,7 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float,
                    .groupBy("term").agg(F.count("*").alias("n_term"))
                    .where(F.col("n_term").between(least_texts, most_of_all)), "terms").where(F.col("n_term") >= least_texts)
     known = stored(mentions.join(entities, "entity").select("text_id", "entity", "n_entity"), "known").where("n_entity > 1")
-    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+    with filter_before_shuffle(spark, max(known.count(), terms.count())):
         beside = stored(docs.select("text_id", "text").join(known.select("text_id").distinct(), "text_id")
                         .dropDuplicates(["text_id"]).select("text_id", F.explode(terms_of(F.lower("text"))).alias("term"))
                         .join(terms, "term"), "beside")
@@ -174,11 +174,12 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_texts:
     (disclosing_terms(rows, mentions, threshold=threshold, least_texts=least_texts)
      .groupBy("term").agg(F.max("disclosure").alias("disclosure")).write.parquet(f"{folder}/disclosing"))
     disclosing = spark.read.parquet(f"{folder}/disclosing").where(F.col("disclosure") >= threshold)
-    with session_settings(spark, FILTER_BEFORE_SHUFFLE):
+    with filter_before_shuffle(spark, disclosing.count()):
         (rows.select("row_key", F.explode(terms_of(F.col("text"))).alias("written"))
          .withColumn("term", F.lower("written")).join(disclosing, "term")
          .groupBy("row_key").agg(F.collect_set("written").alias("terms")).write.parquet(f"{folder}/affected"))
-        affected = spark.read.parquet(f"{folder}/affected").where(F.size("terms") > 0)
+    affected = spark.read.parquet(f"{folder}/affected").where(F.size("terms") > 0)
+    with filter_before_shuffle(spark, affected.count()):
         (rows.join(affected, "row_key").select("row_key", term_spans(F.col("text"), F.col("terms")).alias("more"))
          .write.parquet(f"{folder}/more"))
     more = spark.read.parquet(f"{folder}/more").dropDuplicates(["row_key"])
