@@ -16,7 +16,7 @@ from fundmart import storage
 from fundmart.plans import (
     approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
 )
-from fundmart.sources import load_feed, load_feeds
+from fundmart.sources import load_csv_feed, load_feed, load_feeds
 
 
 def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> dict[str, cleaning.CleanedFeed]:
@@ -91,6 +91,12 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_cleaning(spark, data_dir)["cleaning_rejects"]
 
 
+def clean_csv_feeds(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Clean the three raw feeds from the CSV files in a folder for each, and list the rows that stay."""
+    feeds = {n: load_csv_feed(spark, f"{deliveries_dir}/{n}", n) for n in warehouse.RECORD_COLUMNS}
+    return warehouse.clean_deliveries(spark, feeds, storage.job_folder(spark, "csv_cleaning"))
+
+
 def dedupe_keep_first_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First line of each transaction id, no other rule applied."""
     return cleaning.first_line_per_transaction(load_feed(spark, data_dir, "investor_transactions"))

@@ -51,7 +51,11 @@ def store_cleaning(spark: SparkSession, cleaned: Mapping[str, cleaning.CleanedFe
                    folder: str) -> dict[str, DataFrame]:
     """Store the clean feeds with their audit and quarantine under ``folder``,
     and return the stored tables by name."""
-    staged = stage_feeds(spark, cleaned, f"{folder}/_staging")
+    return store_staged(spark, stage_feeds(spark, cleaned, f"{folder}/_staging"), folder)
+
+
+def store_staged(spark: SparkSession, staged: Mapping[str, cleaning.CleanedFeed], folder: str) -> dict[str, DataFrame]:
+    """``store_cleaning`` for feeds that are staged already."""
     tables = {f"clean_{name}": feed.clean() for name, feed in staged.items()}
     tables["cleaning_audit_log"] = cleaning.audit_log(staged)
     tables["cleaning_rejects"] = cleaning.rejects(staged)
@@ -59,6 +63,23 @@ def store_cleaning(spark: SparkSession, cleaned: Mapping[str, cleaning.CleanedFe
     return read_tables(spark, folder, tables)
 
 
+#: Date and measure of each feed's clean rows.
+RECORD_COLUMNS = {"nav_history": ("nav_date", "nav"), "investor_transactions": ("transaction_date", "amount"),
+                  "scheme_performance": ("period_end_date", "aum_cr")}
+
+
+def clean_deliveries(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Clean raw feeds, store the results with audit and quarantine, and list the rows that stay.
+
+    One row per clean row: its feed, the position of its raw row there, fund, date and measure."""
+    staged = stage_feeds(spark, cleaning.clean_feeds(dict(feeds)), f"{folder}/_staging")
+    store_staged(spark, staged, folder)
+    parts = [staged[name].clean(with_lineage=True).select(
+        F.lit(name).alias("dataset"), F.col("line_no").alias("source_row"), "amfi_code",
+        F.col(date).alias("record_date"), F.col(measure).alias("measure")) for name, (date, measure) in RECORD_COLUMNS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def store_star_table(spark: SparkSession, name: str, df: DataFrame, folder: str) -> DataFrame:
     """Write one star table under ``folder`` and return the stored copy.
 

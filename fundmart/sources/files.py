@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundmart.sources.delivered import csv_rows
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
@@ -36,24 +37,19 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing what is there.
 
-    Text is always quoted when needed (commas, quotes, new lines), empty
-    text stays distinct from null, and dates are ISO."""
+    Text is quoted when needed (commas, quotes, new lines), dates are ISO, and null is an
+    empty field without quotes, which tells it from empty text."""
     _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns cast to the declared types; text that is no such value becomes null."""
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with a declared schema; nothing is inferred."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            c = F.to_date(c, "yyyy-MM-dd")
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(cols)
+    return typed(csv_rows(spark, path, schema.fieldNames()), schema)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str,
