@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
 from fundmart.plans import (
-    approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
+    appends, approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
 )
 from fundmart.sources import load_csv_feed, load_feed, load_feeds
 
@@ -468,6 +468,12 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def append_months_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a new star month by month; what each month added to each table."""
+    return appends.append_months(spark, load_feed(spark, data_dir, "fund_master"), _cleaned(spark, data_dir),
+                                 storage.job_folder(spark, "appended_star"))
+
+
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then compare source and loaded row counts."""
     master = load_feed(spark, data_dir, "fund_master")

@@ -9,23 +9,26 @@ Facts get dense surrogate keys only when they are stored or returned
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmart.functions import calendar_attributes, date_key
 from fundmart.operators import assign_dense_keys
 from fundmart.plans.cleaning import CleanedFeed
-from fundmart.schemas import KYC_STATUSES, STAR_SCHEMAS, TRANSACTION_TYPES
+from fundmart.schemas import KYC_STATUSES, STAR_DEFAULTS, STAR_SCHEMAS, TRANSACTION_TYPES
 
 ALLOWED_TYPES = tuple(sorted(set(TRANSACTION_TYPES.values())))
 ALLOWED_KYC = tuple(sorted(set(KYC_STATUSES.values())))
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                      for f in STAR_SCHEMAS[table].fields])
+    """The table's columns, matched by name. A column that rows come without takes its default, or
+    null, which the rules then report where it is required. A null that is there stays."""
+    values = {f.name: f.name if f.name in df.columns else STAR_DEFAULTS.get(f.name, "NULL") for f in STAR_SCHEMAS[table].fields}
+    return df.selectExpr(*[f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in STAR_SCHEMAS[table].fields])
 
 
 def dim_fund(master: DataFrame) -> DataFrame:
@@ -85,10 +88,7 @@ def _performance_base(performance: DataFrame, funds: DataFrame) -> DataFrame:
 
 def fact_performance(performance: DataFrame, funds: DataFrame, with_keys: bool = True) -> DataFrame:
     """Monthly performance fact with 0/1 flags; key in line order."""
-    df = _performance_base(performance, funds).withColumns({
-        "is_return_anomaly": F.col("is_return_anomaly").cast("int"),
-        "is_expense_ratio_out_of_range": F.col("is_expense_ratio_out_of_range").cast("int"),
-    })
+    df = _performance_base(performance, funds)
     if with_keys:
         df = assign_dense_keys(df, "performance_key", ["line_no"])
     else:
@@ -172,52 +172,51 @@ ALLOWED = {"fact_transactions": (("transaction_type", ALLOWED_TYPES), ("kyc_stat
 FOREIGN_KEYS = (("fund_key", "dim_fund"), ("date_key", "dim_date"))
 
 
-def _present(cols) -> Column:
-    present = F.lit(True)
-    for c in cols:
-        present = present & F.col(c).isNotNull()
-    return present
-
-
-def constraint_violations(star: Star) -> DataFrame:
+def constraint_violations(star: Star, stored: Star | None = None, last_keys: Mapping[str, int] = {}) -> DataFrame:
     """One row per table and rule with its violation count, zeros included.
 
+    With ``stored``, the tables in ``star`` are rows to be added to it: only they are checked,
+    for values that repeat stored ones too, and foreign keys can point to stored rows.
+    ``last_keys`` are the largest stored surrogate keys, which new ones must exceed.
+
     Each table is checked by one aggregate: not-null, positive and
     allowed-value rules are conditional counts; a uniqueness rule counts
     rows with the key present minus the exact number of distinct keys (the
     rows beyond the first of each repeated value); a foreign-key rule counts
     non-null keys that found no dimension row in a left join to the
     dimension's key column (joined by size, like every dimension)."""
-    tables = star.tables()
-    parts: list[DataFrame] = []
-    for name, df in tables.items():
-        rules: list[tuple[str, Column]] = []
-        for c in NOT_NULL[name]:
-            rules.append((f"not_null:{c}", F.count_if(F.col(c).isNull())))
-        for cols in UNIQUE[name]:
-            rules.append(("unique:" + ",".join(cols),
-                          F.count_if(_present(cols)) - F.count_distinct(*[F.col(c) for c in cols])))
-        for c in POSITIVE.get(name, ()):
-            rules.append((f"positive:{c}", F.count_if(F.col(c) <= 0)))
-        for c, allowed in ALLOWED.get(name, ()):
-            rules.append((f"allowed:{c}", F.count_if(~F.col(c).isin(*allowed))))
-        if name.startswith("fact_"):
-            for key, dim in FOREIGN_KEYS:
-                flag = f"__known_{key}"
-                known = tables[dim].select(F.col(key).alias(f"__dim_{key}"),
-                                           F.lit(True).alias(flag)).distinct()
-                df = df.join(known, df[key] == known[f"__dim_{key}"], "left")
-                rules.append((f"foreign_key:{key}",
-                              F.count_if(F.col(key).isNotNull() & F.col(flag).isNull())))
-        wide = df.agg(*[expr.cast("long").alias(rule) for rule, expr in rules])
-        parts.append(wide.unpivot([], [r for r, _ in rules], "rule", "violations")
-                     .select(F.lit(name).alias("table_name"), "rule", "violations"))
+    parts = [table_violations(star, name, stored, last_keys) for name in STAR_SCHEMAS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def table_violations(star: Star, name: str, stored: Star | None = None, last_keys: Mapping[str, int] = {}) -> DataFrame:
+    """``constraint_violations`` of one table."""
+    df = getattr(star, name)
+    rules = {f"not_null:{c}": f"count_if({c} IS NULL)" for c in NOT_NULL[name]}
+    for cols in UNIQUE[name]:
+        present, key = " AND ".join(f"{c} IS NOT NULL" for c in cols), ", ".join(cols)
+        repeated = f"count_if({present}) - count(DISTINCT {key})"
+        if cols == (SURROGATE_KEYS[name],) and name in last_keys:
+            repeated += f" + count_if({key} <= {last_keys[name]})"
+        elif stored:
+            flag = "__stored_" + "_".join(cols)
+            df = df.join(getattr(stored, name).selectExpr(*cols, f"true AS {flag}").distinct(), list(cols), "left")
+            repeated += f" + count_if({flag})"
+        rules["unique:" + ",".join(cols)] = repeated
+    rules |= {f"positive:{c}": f"count_if({c} <= 0)" for c in POSITIVE.get(name, ())}
+    rules |= {f"allowed:{c}": f"count_if({c} NOT IN {allowed})" for c, allowed in ALLOWED.get(name, ())}
+    for key, dim in FOREIGN_KEYS if name.startswith("fact_") else ():
+        rows = getattr(star, dim).unionByName(getattr(stored, dim)) if stored else getattr(star, dim)
+        df = df.join(rows.selectExpr(key, f"true AS __known_{key}").distinct(), key, "left")
+        rules[f"foreign_key:{key}"] = f"count_if({key} IS NOT NULL AND __known_{key} IS NULL)"
+    wide = df.selectExpr(*[f"{count} AS `{rule}`" for rule, count in rules.items()])
+    return (wide.unpivot([], [f"`{rule}`" for rule in rules], "rule", "violations")
+            .select(F.lit(name).alias("table_name"), "rule", "violations"))
+
+
 def orphan_codes(master: DataFrame, cleaned: dict[str, CleanedFeed]) -> DataFrame:
     """Fund codes in the clean feeds that the master does not know, with the
     number of clean rows holding each. Rows are counted per code map-side

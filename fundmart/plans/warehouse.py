@@ -111,7 +111,7 @@ def load_star(spark: SparkSession, master: DataFrame,
     checked on the written tables; only then is the version committed. If a rule fails the
     version is removed and ``ConstraintError`` is raised, so the tables that
     readers see never change. Returns the version and its row counts."""
-    version = storage.new_version(folder)
+    version = storage.new_version(spark, folder)
     staged = stage_feeds(spark, cleaned, f"{version}/_staging")
     built = build_star(master, staged, with_keys=True).tables()
     stored = Star(**{name: store_star_table(spark, name, df, version) for name, df in built.items()})
@@ -174,7 +174,7 @@ def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str) ->
     validate the star (a violation stops the job before anything after it is
     stored, and the version is never committed); store the reconciliation
     and the ten reports; commit. Returns one row per stored result."""
-    version = storage.new_version(folder)
+    version = storage.new_version(spark, folder)
     cleaned = cleaning.clean_feeds(dict(feeds))
     staged = stage_feeds(spark, cleaned, f"{version}/_staging")
     outputs: dict[str, DataFrame] = {

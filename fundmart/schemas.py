@@ -138,6 +138,9 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 
 STAR_TABLES = tuple(STAR_SCHEMAS)
 
+# What a star column holds in rows delivered without it; any other column is null then.
+STAR_DEFAULTS = {"is_return_anomaly": 0, "is_expense_ratio_out_of_range": 0}
+
 # Canonical transaction types, keyed by the stripped, lower-cased spelling.
 TRANSACTION_TYPES = {
     "sip": "SIP",

@@ -7,9 +7,10 @@ place Spark keeps checkpoints, so a cluster names it once."""
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +36,16 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 # --- versioned folders ---------------------------------------------------------
 #
-# A job that must replace several tables together writes them into a fresh
-# version folder and, only once everything is written and checked, creates
-# an empty ``_COMMITTED`` marker in it. Readers use the newest committed
-# version. Creating one small file is atomic on every Hadoop file system, so
-# readers see all of a version or none of it, and a job stopped part-way
-# leaves only an uncommitted folder that nothing reads.
+# A job that must change several tables together writes them into a fresh version folder
+# and, only once everything is written and checked, commits it. Commits are small files
+# numbered from 1, each listing the version folders that are current from then on. A job
+# claims the number after the newest commit it saw, and creating a file that exists fails, so
+# clocks don't matter and of two jobs at once the later one fails instead of undoing the
+# other. A job stopped part-way leaves only an uncommitted folder that nothing reads.
 
-COMMIT_MARKER = "_COMMITTED"
+
+class CommitConflict(RuntimeError):
+    """Another job committed to the same folder in the meantime; run this one again."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,30 +54,47 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def new_version(folder: str) -> str:
-    """A fresh version folder under ``folder``; names sort by creation time."""
-    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
-    return f"{folder}/versions/{stamp}{rest:09d}-{uuid.uuid4().hex[:12]}"
+def _newest_commit(spark: SparkSession, folder: str) -> int:
+    fs, p = _fs(spark, f"{folder}/commits")
+    return max((int(s.getPath().getName()) for s in fs.listStatus(p)), default=0) if fs.exists(p) else 0
+
 
+def new_version(spark: SparkSession, folder: str) -> str:
+    """A fresh version folder under ``folder``, to be the next commit."""
+    return f"{folder}/versions/{_newest_commit(spark, folder) + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-def commit_version(spark: SparkSession, version: str) -> None:
-    """Mark a fully written version as the current one."""
-    fs, p = _fs(spark, f"{version}/{COMMIT_MARKER}")
-    fs.create(p, False).close()
+
+def commit_version(spark: SparkSession, version: str, beside: Sequence[str] = ()) -> None:
+    """Make a fully written version current, instead of all others or ``beside`` some of them."""
+    folder, _, name = version.rpartition("/versions/")
+    fs, p = _fs(spark, f"{folder}/commits/{name.split('-')[0]}")
+    if fs.exists(p):
+        raise CommitConflict(f"{p} exists")
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        raise CommitConflict(f"{p} exists") from error
+    out.write(bytearray("\n".join([*(v.rpartition("/")[2] for v in beside), name]).encode()))
+    out.close()
+
+
+def current_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The version folders that together are current, oldest first."""
+    newest = _newest_commit(spark, folder)
+    if not newest:
+        return []
+    fs, p = _fs(spark, f"{folder}/commits/{newest:08d}")
+    stream = fs.open(p)
+    names = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    stream.close()
+    if not names[0]:
+        raise CommitConflict(f"{p} is being written")
+    return [f"{folder}/versions/{name}" for name in names]
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The newest committed version under ``folder``, or None."""
-    fs, p = _fs(spark, f"{folder}/versions")
-    if not fs.exists(p):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
-    for name in names:
-        marker = _fs(spark, f"{folder}/versions/{name}/{COMMIT_MARKER}")[1]
-        if fs.exists(marker):
-            return f"{folder}/versions/{name}"
-    return None
+    return next(reversed(current_versions(spark, folder)), None)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -106,7 +106,7 @@ class TransactionStream:
             & (F.month(clean["transaction_date"]) == months["month"]), "left_semi"))
         late = _flow_on_time(clean.join(touched.select("transaction_id").distinct(),
                                         "transaction_id", "left_semi")).where(~F.col("on_time"))
-        target = storage.new_version(self.aggregates)
+        target = storage.new_version(spark, self.aggregates)
         if v is None:
             flows, sip, late_old = fresh_flows, fresh_sip, None
         else:
