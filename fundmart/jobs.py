@@ -9,7 +9,6 @@ summary of what they stored.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
@@ -29,6 +28,11 @@ def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> dict[str, clean
     return {n: taggers[n](load_feed(spark, data_dir, n)) for n in names}
 
 
+def _staged(spark: SparkSession, data_dir: str, *names: str) -> dict[str, cleaning.CleanedFeed]:
+    """The cleaned feeds from a stored copy, for jobs that use them several times: each raw feed is read once."""
+    return warehouse.stage_feeds(spark, _cleaned(spark, data_dir, *names), storage.job_folder(spark, "staging"))
+
+
 def _star(spark: SparkSession, data_dir: str, with_keys: bool = False) -> star.Star:
     master = load_feed(spark, data_dir, "fund_master")
     return star.build_star(master, _cleaned(spark, data_dir), with_keys=with_keys)
@@ -111,7 +115,7 @@ def build_dim_fund(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension over every date of the clean facts."""
-    c = _cleaned(spark, data_dir)
+    c = _staged(spark, data_dir)
     dates = star.dim_date(c["nav_history"].clean(), c["investor_transactions"].clean(),
                           c["scheme_performance"].clean())
     return _stored_star_table(spark, "dim_date", dates)
@@ -120,14 +124,14 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NAV fact keyed to both dimensions."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
-    nav = _cleaned(spark, data_dir, "nav_history")["nav_history"].clean()
+    nav = _staged(spark, data_dir, "nav_history")["nav_history"].clean()
     return _stored_star_table(spark, "fact_nav", star.fact_nav(nav, funds))
 
 
 def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction fact keyed to both dimensions."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
-    feed = _cleaned(spark, data_dir, "investor_transactions")["investor_transactions"]
+    feed = _staged(spark, data_dir, "investor_transactions")["investor_transactions"]
     return _stored_star_table(spark, "fact_transactions",
                               star.fact_transactions(feed.clean(with_lineage=True), funds))
 
@@ -135,7 +139,7 @@ def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly performance fact with 0/1 flags."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
-    feed = _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"]
+    feed = _staged(spark, data_dir, "scheme_performance")["scheme_performance"]
     return _stored_star_table(spark, "fact_performance",
                               star.fact_performance(feed.clean(with_lineage=True), funds))
 
@@ -143,31 +147,19 @@ def build_fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly AUM fact."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
-    feed = _cleaned(spark, data_dir, "scheme_performance")["scheme_performance"]
+    feed = _staged(spark, data_dir, "scheme_performance")["scheme_performance"]
     return _stored_star_table(spark, "fact_aum",
                               star.fact_aum(feed.clean(with_lineage=True), funds))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of every star-schema rule, before anything is written.
+    """Violations of every star-schema rule, before anything is published.
 
-    Every rule reads the same cleaned feeds and keyed tables, so they are
-    kept in memory (spilling to disk) while the rules run; the summary, one
-    row per table and rule, is then returned and the cache released."""
-    master = load_feed(spark, data_dir, "fund_master")
-    cleaned = _cleaned(spark, data_dir)
-    kept = {n: f.with_tagged(f.tagged.persist(StorageLevel.MEMORY_AND_DISK)) for n, f in cleaned.items()}
-    built = star.build_star(master, kept, with_keys=True)
-    tables = {n: t.persist(StorageLevel.MEMORY_AND_DISK) for n, t in built.tables().items()}
-    try:
-        summary = star.constraint_violations(star.Star(**tables))
-        rows = summary.collect()
-    finally:
-        for t in tables.values():
-            t.unpersist()
-        for f in kept.values():
-            f.tagged.unpersist()
-    return spark.createDataFrame(rows, summary.schema)
+    Every rule reads the same keyed tables, so they are built once, in a folder of their own."""
+    folder = storage.job_folder(spark, "constraints")
+    built = star.build_star(load_feed(spark, data_dir, "fund_master"), _staged(spark, data_dir))
+    return star.constraint_violations(star.Star(**{
+        name: warehouse.store_star_table(spark, name, df, folder) for name, df in built.tables().items()}))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,19 +401,25 @@ def fund_monthly_factsheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- holdings ------------------------------------------------------------------------
 
+def _staged_trades(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean transactions and prices, stored once."""
+    feeds = _staged(spark, data_dir, "investor_transactions", "nav_history")
+    return feeds["investor_transactions"].clean(), feeds["nav_history"].clean()
+
+
 def investor_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and value per investor and fund."""
-    return holdings.investor_holdings_value(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+    return holdings.investor_holdings_value(*_staged_trades(spark, data_dir))
 
 
 def investor_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised gain of every redemption, oldest units first."""
-    return holdings.investor_realised_gains(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+    return holdings.investor_realised_gains(*_staged_trades(spark, data_dir))
 
 
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money-weighted annual return per investor."""
-    return holdings.investor_xirr(_clean_txn(spark, data_dir), _clean_nav(spark, data_dir))
+    return holdings.investor_xirr(*_staged_trades(spark, data_dir))
 
 
 # --- approximate answers -------------------------------------------------------------
@@ -477,7 +475,7 @@ def append_months_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then compare source and loaded row counts."""
     master = load_feed(spark, data_dir, "fund_master")
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _staged(spark, data_dir)
     version, _ = warehouse.load_star(spark, master, cleaned, _folder(spark, "star", data_dir))
     return warehouse.reconcile(spark, master, cleaned, version)
 
@@ -517,7 +515,8 @@ def fund_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redemption_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's modelled chance of redeeming in the next 90 days."""
-    scores, _ = models.redemption_propensity_model(_clean_txn(spark, data_dir))
+    scores, _ = models.redemption_propensity_model(
+        _staged(spark, data_dir, "investor_transactions")["investor_transactions"].clean())
     return scores
 
 

@@ -14,7 +14,7 @@ clean rows plus rejects. Rules run in each feed's own order:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +55,8 @@ class CleanedFeed:
     columns: tuple[str, ...]
     lineage: tuple[str, ...]
     metrics: tuple[tuple[str, Column], ...]
+    #: Whether ``tagged`` is read from a stored copy, so that using it often costs little.
+    stored: bool = False
 
     def clean(self, with_lineage: bool = False) -> DataFrame:
         cols = list(self.columns) + (list(self.lineage) if with_lineage else [])
@@ -71,10 +73,10 @@ class CleanedFeed:
         return (wide.unpivot([], names, "metric", "value")
                 .select(F.lit(self.dataset).alias("dataset"), "metric", "value"))
 
-    def with_tagged(self, tagged: DataFrame) -> "CleanedFeed":
+    def with_tagged(self, tagged: DataFrame, stored: bool = False) -> "CleanedFeed":
         """The same feed over another copy of the tagged frame, such as one
         stored and read back to cut a long lineage."""
-        return CleanedFeed(self.dataset, tagged, self.columns, self.lineage, self.metrics)
+        return replace(self, tagged=tagged, stored=stored)
 
 
 def _reason_count(name: str) -> Column:

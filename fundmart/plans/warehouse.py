@@ -38,12 +38,14 @@ class ConstraintError(RuntimeError):
 
 def stage_feeds(spark: SparkSession, cleaned: Mapping[str, cleaning.CleanedFeed],
                 folder: str) -> dict[str, cleaning.CleanedFeed]:
-    """Write each tagged feed once and continue from the stored copy."""
+    """Write each tagged feed once, unless it is stored already, and continue from the stored copy."""
     out = {}
     for name, feed in cleaned.items():
-        path = f"{folder}/{name}"
-        feed.tagged.write.mode("overwrite").parquet(path)
-        out[name] = feed.with_tagged(spark.read.parquet(path))
+        if not feed.stored:
+            path = f"{folder}/{name}"
+            feed.tagged.write.mode("overwrite").parquet(path)
+            feed = feed.with_tagged(spark.read.parquet(path), stored=True)
+        out[name] = feed
     return out
 
 
@@ -274,8 +276,8 @@ def star_round_trip(spark: SparkSession, master: DataFrame,
                     cleaned: Mapping[str, cleaning.CleanedFeed], folder: str) -> DataFrame:
     """Store the star, read it back as named SQL tables, and compare every
     table and the SIP growth report (run as SQL) with the built versions."""
-    version, _ = load_star(spark, master, cleaned, folder)
-    staged = {n: f.with_tagged(spark.read.parquet(f"{version}/_staging/{n}")) for n, f in cleaned.items()}
+    staged = stage_feeds(spark, cleaned, f"{folder}/_staging")
+    version, _ = load_star(spark, master, staged, folder)
     built = build_star(master, staged, with_keys=True)
     stored = read_star(spark, version, register=True)
     parts = [_counts("table_name", name, df, getattr(stored, name))
