@@ -8,13 +8,15 @@ replaced) from the clean table. A row counts as on time when it arrived
 before 00:00 UTC a given number of days after its trade date (daily flows)
 or before 00:00 UTC on the 8th of the month after its trade month (SIP
 totals); late rows go to a side table. Days and months close when the
-arrival clock (the latest ``received_at`` seen) passes their deadline; the
-close time is recorded with each group.
+arrival clock (the latest ``received_at`` seen) passes their deadline. Each
+is then appended once to a log of closed groups, with the batch that closed
+it. Only a correction, a row that takes the place of one already counted, can
+still change a closed group; the log then gets a further row for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart import storage
@@ -36,6 +38,13 @@ def _sip_on_time(df: DataFrame) -> DataFrame:
     return df.withColumn("on_time", utc_date("received_at") < deadline)
 
 
+#: Each aggregate's keys and the day from whose start its groups are closed.
+CLOSING = {
+    "daily_flows": (["amfi_code", "transaction_date"], f"date_add(transaction_date, {FLOW_DAYS_ON_TIME})"),
+    "sip_monthly": (["year", "month"], "date_add(add_months(make_date(year, month, 1), 1), 7)"),
+}
+
+
 def daily_flows(clean: DataFrame) -> DataFrame:
     """On-time inflow, outflow, net flow and count per fund and trade date."""
     money = exact("amount", AMOUNT_SCALE)
@@ -125,10 +134,26 @@ class TransactionStream:
         flows.write.mode("overwrite").parquet(f"{target}/daily_flows")
         sip.write.mode("overwrite").parquet(f"{target}/sip_monthly")
         late_rows.write.mode("overwrite").parquet(f"{target}/late_rows")
+        for name in CLOSING:
+            self._closed(name, spark.read.parquet(f"{target}/{name}"), v, utc_date(clean.select(F.max("received_at")).scalar()),
+                         epoch_id).write.parquet(f"{target}/closed_{name}")
         clock.write.mode("overwrite").parquet(f"{target}/clock")
         storage.commit_version(spark, target)
 
 
+    def _closed(self, name: str, groups: DataFrame, before: str | None, today: Column, epoch_id: int) -> DataFrame:
+        """The log of closed groups, with those that closed or were corrected since the version ``before``."""
+        keys, closes = CLOSING[name]
+        due = groups.where(F.expr(closes) <= today).withColumn("batch", F.lit(epoch_id).cast("long"))
+        if before is None:
+            return due
+        log = self.spark.read.parquet(f"{before}/closed_{name}")
+        values = F.struct(*[c for c in groups.columns if c not in keys])
+        last = log.groupBy(*keys).agg(F.max_by(values, "batch").alias("__last"))
+        changed = due.join(last, keys, "left").where(~values.eqNullSafe(F.col("__last"))).drop("__last")
+        return log.unionByName(changed)
+
+
 def run_transaction_stream(spark: SparkSession, source_dir: str, folder: str,
                            max_files_per_trigger: int | None = 1) -> str:
     """Process every raw transaction file in ``source_dir`` and stop.
@@ -145,6 +170,6 @@ def stream_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     agg = storage.latest_version(spark, f"{folder}/aggregates")
     out = {"clean": merge.current_table(spark, f"{folder}/clean")}
     if agg is not None:
-        for name in ("daily_flows", "sip_monthly", "late_rows"):
+        for name in ("daily_flows", "sip_monthly", "late_rows", *(f"closed_{name}" for name in CLOSING)):
             out[name] = spark.read.parquet(f"{agg}/{name}")
     return out
