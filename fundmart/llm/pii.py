@@ -7,7 +7,8 @@ their pointwise mutual information divided by the information of ``c``, so 1 mea
 whoever reads ``t`` can infer ``c``. Terms above a threshold are removed from all documents,
 as they give the entity away where it is not mentioned too.
 
-Everything is counted in different texts, so copies of one document prove nothing. A term is
+Everything is counted in different texts, and near-copies that share an entity count once, so
+copies of one document prove nothing. A term is
 any word or number, and in scripts without spaces also any two neighbouring characters. An
 entity that every text mentions is no secret, and nothing discloses it. Null and empty texts have no spans. Rows with a null or repeated id
 each get their own result. Everything runs as DataFrame expressions."""
@@ -32,6 +33,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 #: Positions are summed up in runs of so many matches, to keep copying short.
 RUN = 256
+#: Hashes by which near-copies are found.
+MARKS = 8
 
 
 def _digits(value: Column) -> Column:
@@ -119,11 +122,29 @@ def term_spans(text: Column, terms: Column) -> Column:
         s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
+def near_copy_marks(text: Column) -> Column:
+    """Hashes that near-copies share: texts whose runs of five words are 80 percent the same have
+    one in common with a chance above 99.9 percent, and unlike texts hardly ever."""
+    words = F.split(F.lower(text), BETWEEN_WORDS)
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))
+
+    def marks(runs: Column) -> Column:
+        # The run nearest to a fixed point is the same in two texts as often as they have runs in common.
+        nearest = [F.array_min(F.transform(runs, lambda x: x.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(2 * MARKS)]
+        return F.array(*(F.xxhash64(F.lit(k), *nearest[2 * k:2 * k + 2]) for k in range(MARKS)))
+
+    return F.transform(F.array(runs), marks)[0]
+
+
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float, least_texts: int) -> DataFrame:
-    """``entity, term, disclosure`` of terms that reveal an entity.
+    """``term, disclosure`` of terms that reveal an entity.
 
     ``docs`` has ``text_id`` and ``text``; ``mentions`` has ``entity`` and the ``text_id`` of texts
-    that hold it. Both can repeat."""
+    that hold it. Both can repeat.
+
+    Entities that stand in exactly the same texts are revealed by the same terms, and terms that
+    stand in the same texts reveal the same entities. Both are therefore paired as groups, so a list
+    of many addresses doesn't pair each of them with each of its words."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "disclosure")
 
@@ -131,27 +152,49 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float,
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    same_texts = F.bit_xor(F.xxhash64("text_id"))
+    docs = docs.select("text_id", "text")
     n_texts = docs.select("text_id").distinct().count()
     mentions = stored(mentions.select("text_id", "entity").distinct(), "mentions")
-    entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-                      .where(F.col("n_entity").between(least_texts, n_texts - 1)), "entities")
-    # Even a term that stands in every text of an entity discloses too little if it is in more than these.
+    entities = (mentions.groupBy("entity").agg(F.count("*").alias("n_all"), same_texts.alias("group"))
+                .where(F.col("n_all").between(least_texts, n_texts - 1)))
+    grouped = stored(mentions.join(entities, "entity").select("text_id", "group", "n_all").distinct(), "grouped").where("n_all > 0")
+
+    # Of an entity's texts that are near-copies of each other, one is evidence and the rest are copies.
+    with filter_before_shuffle(spark, grouped.count()):
+        marks = stored(docs.join(grouped.select("text_id").distinct(), "text_id").select(
+            "text_id", near_copy_marks(F.col("text")).alias("marks")).dropDuplicates(["text_id"]), "marks")
+    marked = stored(grouped.join(marks, "text_id").select("group", "text_id", F.explode("marks").alias("mark")), "marked")
+    first = marked.groupBy("group", "mark").agg(F.min("text_id").alias("first"))
+    copies = (marked.join(first, ["group", "mark"]).where(F.col("text_id") > F.col("first"))
+              .select("group", "text_id", F.lit(True).alias("copy")).distinct())
+    judged = stored(grouped.join(copies, ["group", "text_id"], "left").select(
+        "group", "text_id", F.coalesce("copy", F.lit(False)).alias("copy")), "judged")
+    sizes = judged.groupBy("group").agg(F.count_if(~F.col("copy")).alias("n_entity"), F.count_if("copy").alias("n_copies"))
     information = F.ln(F.lit(float(n_texts)) / F.col("n_entity"))
-    most = F.col("n_entity") * F.exp((1 - threshold) * information) + 1e-6
-    most_of_all = entities.agg(F.max(most)).first()[0] or 0.0
-    terms = stored(docs.select("text_id", "text").dropDuplicates(["text_id"]).select(F.explode(terms_of(F.lower("text"))).alias("term"))
-                   .groupBy("term").agg(F.count("*").alias("n_term"))
+    # Even a term that stands in every text of an entity discloses too little if it is in more than these.
+    most = F.col("n_entity") * F.exp((1 - threshold) * information) + F.col("n_copies") + 1e-6
+    known = stored(judged.join(sizes.where(F.col("n_entity") >= least_texts).withColumn("most", most), "group"), "known").where("n_entity > 0")
+    most_of_all = known.agg(F.max("most")).first()[0]
+    if most_of_all is None:
+        return spark.createDataFrame([], "term string, disclosure double")
+
+    terms = stored(docs.dropDuplicates(["text_id"]).select("text_id", F.explode(terms_of(F.lower("text"))).alias("term"))
+                   .groupBy("term").agg(F.count("*").alias("n_term"), same_texts.alias("term_group"))
                    .where(F.col("n_term").between(least_texts, most_of_all)), "terms").where(F.col("n_term") >= least_texts)
-    known = stored(mentions.join(entities, "entity").select("text_id", "entity", "n_entity"), "known").where("n_entity > 1")
     with filter_before_shuffle(spark, max(known.count(), terms.count())):
-        beside = stored(docs.select("text_id", "text").join(known.select("text_id").distinct(), "text_id")
+        beside = stored(docs.join(known.select("text_id").distinct(), "text_id")
                         .dropDuplicates(["text_id"]).select("text_id", F.explode(terms_of(F.lower("text"))).alias("term"))
-                        .join(terms, "term"), "beside")
-    disclosure = 1 + F.ln(F.col("together") / F.col("n_term")) / information
-    return (beside.join(known, "text_id").where(F.col("n_term") <= most)
-            .groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("together"))
-            .where(F.col("together") >= least_texts).select("entity", "term", disclosure.alias("disclosure"))
-            .where(F.col("disclosure") >= threshold))
+                        .join(terms, "term").select("text_id", "term_group", "n_term").distinct(), "beside")
+    together, elsewhere = F.col("together"), F.col("n_term") - F.col("n_together")
+    disclosure = 1 + F.ln(together / (together + elsewhere)) / information
+    revealing = (beside.join(known, "text_id").where(F.col("n_term") <= F.col("most"))
+                 .groupBy("group", "term_group", "n_entity", "n_term")
+                 .agg(F.count_if(~F.col("copy")).alias("together"), F.count("*").alias("n_together"))
+                 .where(together >= least_texts).select("term_group", "n_term", disclosure.alias("disclosure"))
+                 .where(F.col("disclosure") >= threshold)
+                 .groupBy("term_group", "n_term").agg(F.max("disclosure").alias("disclosure")))
+    return terms.join(revealing, ["term_group", "n_term"]).select("term", "disclosure")
 
 
 def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_texts: int = 2,
@@ -159,7 +202,7 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_texts:
     """``doc_id, row_key, base, spans`` for every row; both are arrays of spans.
 
     ``row_key`` is a hash of id and text, to join the spans to documents again. A term needs
-    ``least_texts`` different texts that hold it and the entity."""
+    ``least_texts`` texts that hold it and the entity and are no near-copies of each other."""
     spark = docs.sparkSession
     folder = storage.job_folder(spark, "pii")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -172,7 +215,7 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, least_texts:
     mentions = base.where(F.size("base") > 0).select("text_id", F.explode("base").alias("m")).select(
         "text_id", F.xxhash64("m.kind", F.lower("m.value")).alias("entity"))
     (disclosing_terms(rows, mentions, threshold=threshold, least_texts=least_texts)
-     .groupBy("term").agg(F.max("disclosure").alias("disclosure")).write.parquet(f"{folder}/disclosing"))
+     .write.parquet(f"{folder}/disclosing"))
     disclosing = spark.read.parquet(f"{folder}/disclosing").where(F.col("disclosure") >= threshold)
     with filter_before_shuffle(spark, disclosing.count()):
         (rows.select("row_key", F.explode(terms_of(F.col("text"))).alias("written"))
