@@ -125,15 +125,17 @@ def term_spans(text: Column, terms: Column) -> Column:
 def near_copy_marks(text: Column) -> Column:
     """Hashes that near-copies share: texts whose runs of five words are 80 percent the same have
     one in common with a chance above 99.9 percent, and unlike texts hardly ever."""
-    words = F.split(F.lower(text), BETWEEN_WORDS)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))
+    def hashed_runs(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))
 
     def marks(runs: Column) -> Column:
         # The run nearest to a fixed point is the same in two texts as often as they have runs in common.
         nearest = [F.array_min(F.transform(runs, lambda x: x.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(2 * MARKS)]
         return F.array(*(F.xxhash64(F.lit(k), *nearest[2 * k:2 * k + 2]) for k in range(MARKS)))
 
-    return F.transform(F.array(runs), marks)[0]
+    # As variables of a lambda, words and runs are found once and not again for each run.
+    words = F.array(F.split(F.lower(text), BETWEEN_WORDS))
+    return F.transform(F.transform(words, hashed_runs), marks)[0]
 
 
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, *, threshold: float, least_texts: int) -> DataFrame:
