@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmart import storage
 from fundmart.plans import (
-    appends, approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, reports, star, warehouse,
+    appends, approx, cleaning, factsheets, flows, holdings, merge, models, navs, performance, profiling, reports, star, warehouse,
 )
 from fundmart.sources import load_csv_feed, load_feed, load_feeds
 
@@ -48,11 +48,23 @@ def _stored_star_table(spark: SparkSession, name: str, df: DataFrame) -> DataFra
     return warehouse.store_star_table(spark, name, df, storage.job_folder(spark, "star_tables"))
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """The table from a stored copy, for steps that use it several times."""
+    path = f"{storage.job_folder(spark, 'tables')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact for reports that need neither keys nor funds."""
     return star.fact_transactions(_clean_txn(spark, data_dir), None, with_keys=False)
 
 
+def profile_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, padded and extreme values of every raw column."""
+    return profiling.profile_columns(load_feeds(spark, data_dir))
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +133,12 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_star_table(spark, "dim_date", dates)
 
 
+def build_dim_investor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investor dimension with the state and KYC status of each period."""
+    periods = _stored(spark, "investor_periods", star.investor_periods(_clean_txn(spark, data_dir, with_lineage=True)))
+    return _stored(spark, "dim_investor", star.dim_investor(periods))
+
+
 def build_fact_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NAV fact keyed to both dimensions."""
     funds = star.dim_fund(load_feed(spark, data_dir, "fund_master"))
@@ -297,6 +315,16 @@ def state_fund_house_penetration(spark: SparkSession, data_dir: str) -> DataFram
                                               load_feed(spark, data_dir, "fund_master"))
 
 
+def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's net flow as it was known at every later month close."""
+    return flows.month_close_revisions(load_feed(spark, data_dir, "investor_transactions"))
+
+
+def funds_held_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of funds that the same investors buy."""
+    return flows.funds_held_together(_stored(spark, "fund_baskets", flows.fund_baskets(_clean_txn(spark, data_dir))))
+
+
 # --- price analytics -----------------------------------------------------------
 
 def daily_nav_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +445,19 @@ def investor_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.investor_realised_gains(*_staged_trades(spark, data_dir))
 
 
+def state_monthly_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of the units held in each state at every month's end."""
+    c = _staged(spark, data_dir, "nav_history", "investor_transactions")
+    return holdings.state_monthly_assets(c["investor_transactions"].clean(), c["nav_history"].clean())
+
+
+def nav_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected prices that cleaning ignores, and the units they gained or cost investors."""
+    c = _staged(spark, data_dir, "nav_history", "investor_transactions")
+    return holdings.nav_restatement_impact(c["investor_transactions"].clean(), c["nav_history"].clean(),
+                                           load_feed(spark, data_dir, "nav_history"))
+
+
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money-weighted annual return per investor."""
     return holdings.investor_xirr(*_staged_trades(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions import exact, utc_date
+from fundmart.plans.cleaning import validate_transactions
 from fundmart.schemas import AMOUNT_SCALE, PURCHASE_TYPES, REDEMPTION_TYPE
 
 _TYPE_COLUMNS = (("SIP", "sip"), ("Lumpsum", "lumpsum"), ("Redemption", "redemption"))
@@ -254,3 +255,70 @@ def state_fund_house_penetration(txn: DataFrame, master: DataFrame) -> DataFrame
                     "state_investors",
                     (F.col("num_investors") * F.lit(100.0) / F.col("state_investors"))
                     .alias("penetration_pct")))
+
+
+def month_close_revisions(raw: DataFrame) -> DataFrame:
+    """Each month's net flow as it was known at every later month close.
+
+    ``raw`` is the uncleaned feed. Of a transaction's valid rows, the first in file order
+    counts, so a row is in force from the close after it arrived until the close at which an
+    earlier line had arrived too. Each row thus adds its amount at one close and may take it
+    back at another; running totals over the closes give what was known. The windows over
+    closes see one row per month and close."""
+    arrived = F.add_months(F.trunc(utc_date("received_at"), "month"), 1)
+    earlier_lines = Window.partitionBy("transaction_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    amount = exact("amount", AMOUNT_SCALE)
+    rows = (validate_transactions(raw).where("__survives")
+            .select("transaction_id", "line_no", F.trunc("__date", "month").alias("flow_month"), arrived.alias("since"),
+                    F.when(F.col("__type").isin(*PURCHASE_TYPES), amount).otherwise(-amount).alias("flow"))
+            .withColumn("until", F.min("since").over(earlier_lines))
+            .where(F.col("until").isNull() | (F.col("since") < F.col("until"))))
+    first_close = F.add_months("flow_month", 1)
+    change = lambda close, sign: F.struct(F.greatest(close, first_close).alias("close_date"), F.lit(sign).alias("txns"),
+                                          (F.col("flow") * sign).alias("flow"))
+    changes = (rows.select("flow_month", F.col("until").isNull().alias("stays"),
+                           F.explode(F.array(change(F.col("since"), 1), change(F.col("until"), -1))).alias("c"))
+               # A row that is never replaced takes nothing back.
+               .where(~F.col("stays") | (F.col("c.txns") > 0))
+               .groupBy("flow_month", "c.close_date")
+               .agg(F.sum("c.txns").alias("txns"), F.sum("c.flow").alias("flow"), F.max("stays").alias("stays")))
+    last_close = raw.select(F.max(arrived)).scalar()
+    closes = (changes.groupBy("flow_month").agg(F.max("stays").alias("stays")).where("stays")
+              .where(first_close <= last_close)
+              .select("flow_month", F.explode(F.sequence(first_close, last_close, F.expr("interval 1 month"))).alias("close_date")))
+    by_close = Window.partitionBy("flow_month").orderBy("close_date")
+    so_far = by_close.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = closes.join(changes.drop("stays"), ["flow_month", "close_date"], "left").select(
+        "flow_month", "close_date", F.coalesce(F.sum("txns").over(so_far), F.lit(0)).cast("long").alias("num_txns"),
+        F.coalesce(F.sum("flow").over(so_far), F.lit(0)).alias("net"))
+    return known.select("flow_month", "close_date", "num_txns", F.col("net").cast("double").alias("net_flow"),
+                        (F.col("net") - F.lag("net").over(by_close)).cast("double").alias("revision"))
+
+
+def fund_baskets(txn: DataFrame) -> DataFrame:
+    """``funds, investors``: every set of funds that investors bought, and how many bought just that set."""
+    return (txn.where(_is_purchase()).groupBy("investor_id")
+            .agg(F.sort_array(F.collect_set("amfi_code")).alias("funds"))
+            .groupBy("funds").agg(F.count(F.lit(1)).alias("investors")))
+
+
+def funds_held_together(baskets: DataFrame, least_common: int = 10) -> DataFrame:
+    """Pairs of funds with at least ``least_common`` common buyers, from stored ``fund_baskets``.
+
+    Investors with equal baskets are counted together, so the many who hold one or a few popular
+    funds cost one row. A basket has at most as many pairs as there are pairs of funds, and they
+    are summed up before they are shuffled."""
+    buyers = (baskets.select(F.explode("funds").alias("fund"), "investors")
+              .groupBy("fund").agg(F.sum("investors").alias("buyers")))
+    everyone = baskets.select(F.sum("investors")).scalar()
+    rest = F.slice("funds", F.col("at") + 2, F.size("funds"))
+    pairs = (baskets.select("funds", "investors", F.posexplode("funds").alias("at", "amfi_code_a"))
+             .select("amfi_code_a", F.explode(rest).alias("amfi_code_b"), "investors")
+             .groupBy("amfi_code_a", "amfi_code_b").agg(F.sum("investors").alias("common_buyers"))
+             .where(F.col("common_buyers") >= least_common))
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("fund").alias(f"amfi_code_{side}"), F.col("buyers").cast("double").alias(side)),
+                           f"amfi_code_{side}")
+    common = F.col("common_buyers")
+    return pairs.select("amfi_code_a", "amfi_code_b", "common_buyers", (common * 100.0 / F.col("a")).alias("pct_of_a"),
+                        (common * 100.0 / F.col("b")).alias("pct_of_b"), (common * everyone / (F.col("a") * F.col("b"))).alias("lift"))

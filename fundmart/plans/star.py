@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions import calendar_attributes, date_key
@@ -59,6 +59,28 @@ def _fund_keys(df: DataFrame, funds: DataFrame | None) -> DataFrame:
     return df.join(funds.select("amfi_code", "fund_key"), "amfi_code", "left")
 
 
+def investor_periods(txn: DataFrame) -> DataFrame:
+    """Periods in which an investor's state and KYC status stayed the same.
+
+    ``txn`` needs ``line_no``. A day's last line gives the investor's values for that day, which
+    leaves at most one row per investor and day to the window."""
+    values = F.struct("state", "kyc_status")
+    days = txn.groupBy("investor_id", "transaction_date").agg(F.max_by(values, "line_no").alias("now"))
+    by_day = Window.partitionBy("investor_id").orderBy("transaction_date")
+    before = F.lag("now").over(by_day)
+    starts = days.withColumn("changed", before.isNull() | ~before.eqNullSafe(F.col("now"))).where("changed")
+    following = F.lead("transaction_date").over(by_day)
+    return starts.select("investor_id", "now.state", "now.kyc_status", F.col("transaction_date").alias("valid_from"),
+                         F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"))
+
+
+def dim_investor(periods: DataFrame) -> DataFrame:
+    """The investor dimension with dense keys, from stored ``investor_periods``."""
+    keyed = assign_dense_keys(periods.withColumn("__spread", F.hash("investor_id").cast("long")), "investor_key",
+                              ["__spread", "investor_id", "valid_from"])
+    return keyed.select("investor_key", *periods.columns)
+
+
 def fact_nav(nav: DataFrame, funds: DataFrame, with_keys: bool = True) -> DataFrame:
     """Daily NAV fact; ``nav_key`` follows fund code, then date."""
     df = _fund_keys(nav, funds).withColumn("date_key", date_key("nav_date"))
