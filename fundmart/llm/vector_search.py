@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with one KD-tree per shard.
 
-Vectors are dealt to shards, and queries to blocks; Spark pairs each block with each shard.
-A shard builds a KD-tree by median splits and keeps a tight box per node. A query visits
-nodes best first by the highest score its box allows and stops when no box can beat its
-k-th score. A first pass over one shard per block gives each query a k-th score to start
-from, so that the other shards skip what cannot reach it.
+Vectors are dealt to shards. A shard builds a KD-tree by median splits, with a tight box per
+node, and queries then pass by it in batches, so a vector is shuffled once a pass however many
+queries there are. A query visits nodes best first by the highest score its box allows and stops
+when no box can beat its k-th score. In a first pass each query sees one shard, which gives it a
+k-th score to start from, so that the other shards skip what cannot reach it.
 
 Components are turned into integers ``floor(256 * x)``, so scores are exact. Vectors that
 are null or empty or hold null, NaN or infinite components take no part, and only vectors of
@@ -85,60 +85,66 @@ class Tree:
             yield q, best
 
 
-def _scored(k: int):
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(shard) and len(block):
-            points, queries = np.stack(shard["vector"].to_numpy()), np.stack(block["vector"].to_numpy())
-            reach = float(np.abs(points).max()) * float(np.abs(queries).max()) * points.shape[1]
-            kind = np.float64 if reach < EXACT else object  # Python integers never overflow
-            tree = Tree(shard["vec_id"].to_numpy(), points.astype(kind))
-            floor = block["floor"].to_numpy().astype(kind)
-            own = block["vec_id"].to_numpy()
-            for q, best in tree.search(queries.astype(kind), own, floor, k):
-                rows += [(own[q], vec_id, int(score)) for score, vec_id in best]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+def _searched(k: int):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A shard's vectors come first and then its queries, which pass by one batch at a time."""
+        shard, points, ids, trees = None, [], [], {}
+        for batch in batches:
+            kinds = batch[["size", "shard", "asks"]]
+            for _, part in batch.groupby((kinds != kinds.shift()).any(axis=1).cumsum(), sort=False):
+                size, number, asks = part[["size", "shard", "asks"]].iloc[0]
+                if (size, number) != shard:
+                    shard, points, ids, trees = (size, number), [], [], {}
+                vectors, own = np.stack(part["vector"].to_numpy()), part["vec_id"].to_numpy()
+                if not asks:
+                    points.append(vectors)
+                    ids.append(own)
+                elif points:
+                    if len(points) > 1:
+                        points, ids = [np.concatenate(points)], [np.concatenate(ids)]
+                    reach = float(np.abs(points[0]).max()) * float(np.abs(vectors).max()) * size
+                    kind = np.float64 if reach < EXACT else object  # Python integers never overflow
+                    if kind not in trees:
+                        trees[kind] = Tree(ids[0], points[0].astype(kind))
+                    found = trees[kind].search(vectors.astype(kind), own, part["floor"].to_numpy().astype(kind), k)
+                    rows = [(own[q], vec_id, int(score)) for q, best in found for score, vec_id in best]
+                    yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     return search
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, k: int = 5, id_col: str = "vec_id",
-          vector_col: str = "embedding", shard_rows: int = 50_000, block_rows: int = 5_000) -> DataFrame:
+          vector_col: str = "embedding", shard_rows: int = 50_000) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the rows that ``is_query`` selects.
 
-    ``shard_rows`` and ``block_rows`` bound what one task holds."""
+    ``shard_rows`` bounds what one task holds."""
     spark = vectors.sparkSession
     folder = storage.job_folder(spark, "vector-search")
     (vectors.select(F.col(id_col).cast("long").alias("vec_id"), is_query.alias("is_query"),
                     quantised(F.col(vector_col)).alias("vector"))
      .where("vec_id is not null and vector is not null").write.parquet(f"{folder}/vectors"))
     rows = spark.read.parquet(f"{folder}/vectors").withColumn("size", F.size("vector"))
-    n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    shards, blocks = -(-max(n, 1) // shard_rows), -(-max(n_queries, 1) // block_rows)
-    deal = lambda parts: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(parts)).cast("int")
-    (rows.withColumn("shard", deal(shards)).write.parquet(f"{folder}/shards"))
-    # Read once for each role, so that Spark tells the columns of the two sides apart.
+    shards = -(-max(rows.count(), 1) // shard_rows)
+    deal = lambda *of: F.pmod(F.xxhash64("vec_id", *of), F.lit(shards)).cast("int")
+    # Rows that share an id are dealt to different shards too.
+    rows.withColumn("shard", deal(F.monotonically_increasing_id())).write.parquet(f"{folder}/shards")
     dealt, asked = (spark.read.parquet(f"{folder}/shards") for _ in range(2))
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    queries = asked.where("is_query").drop("shard", "is_query").withColumn(
-        "block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    candidates = dealt.select("vec_id", "vector", "size", "shard", every(blocks).alias("block"))
-    keys = ["size", "shard", "block"]
-
-    def hits(wanted: DataFrame, where: Column) -> DataFrame:
-        return (candidates.where(where).groupBy(*keys).cogroup(wanted.groupBy(*keys))
-                .applyInPandas(_scored(k), HIT_SCHEMA))
-
-    home = F.pmod(F.col("block"), F.lit(shards))
-    first = hits(queries.withColumn("floor", F.lit(LOWEST)).withColumn("shard", home), F.col("shard") == home)
-    first.write.parquet(f"{folder}/hits/pass=1")
+    candidates = dealt.select("size", "shard", F.lit(False).alias("asks"), "vec_id", "vector", F.lit(LOWEST).alias("floor"))
+    queries = asked.where("is_query").select("size", deal().alias("home"), F.lit(True).alias("asks"), "vec_id", "vector")
+
+    def hits(wanted: DataFrame) -> DataFrame:
+        order = ["size", "shard", "asks"]
+        return (candidates.unionByName(wanted.select(candidates.columns)).repartition("size", "shard")
+                .sortWithinPartitions(*order).mapInPandas(_searched(k), HIT_SCHEMA))
+
+    hits(queries.withColumns({"floor": F.lit(LOWEST), "shard": F.col("home")})).write.parquet(f"{folder}/hits/pass=1")
     found = spark.read.parquet(f"{folder}/hits/pass=1")
     if shards > 1:
         kth = (found.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
                .where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "floor"))
-        wanted = (queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-                  .withColumn("shard", every(shards)).where(F.col("shard") != home))
-        found = found.unionByName(hits(wanted, F.col("shard") != home))
+        others = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+        found = found.unionByName(hits(queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
+                                       .withColumn("shard", others).where("shard != home")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
