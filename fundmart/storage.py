@@ -78,17 +78,32 @@ def commit_version(spark: SparkSession, version: str, beside: Sequence[str] = ()
     out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def current_versions(spark: SparkSession, folder: str) -> list[str]:
     """The version folders that together are current, oldest first."""
     newest = _newest_commit(spark, folder)
     if not newest:
         return []
-    fs, p = _fs(spark, f"{folder}/commits/{newest:08d}")
-    stream = fs.open(p)
-    names = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
-    stream.close()
+    commit = f"{folder}/commits/{newest:08d}"
+    names = read_text(spark, commit).split("\n")
     if not names[0]:
-        raise CommitConflict(f"{p} is being written")
+        raise CommitConflict(f"{commit} is being written")
     return [f"{folder}/versions/{name}" for name in names]
 
 

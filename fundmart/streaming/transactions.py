@@ -16,10 +16,12 @@ still change a closed group; the log then gets a further row for it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart import storage
+from fundmart import parts, storage
 from fundmart.functions import exact, utc_date
 from fundmart.plans import merge
 from fundmart.schemas import AMOUNT_SCALE, PURCHASE_TYPES, REDEMPTION_TYPE
@@ -90,12 +92,12 @@ class TransactionStream:
             return
         # The aggregates know which table they were computed from. After a stop between the
         # two commits, the repeated batch finds them behind and brings them up to date.
-        after = spark.read.parquet(f"{version}/table")
-        before = spark.read.parquet(f"{seen}/table") if seen else after.limit(0)
+        states = [parts.snapshot(spark, self.table, v) for v in (seen, version) if v]
         touched_ids = batch.select("transaction_id").distinct()
-        touched = (before.join(touched_ids, "transaction_id", "left_semi")
-                   .unionByName(after.join(touched_ids, "transaction_id", "left_semi")))
-        self._update_aggregates(touched, after, epoch_id, version)
+        touched = reduce(DataFrame.unionByName, [
+            state.read_near("table", merge.TABLE_SCHEMA, batch, ["transaction_id"])
+            .join(touched_ids, "transaction_id", "left_semi") for state in states])
+        self._update_aggregates(touched, states[-1].read("table", merge.TABLE_SCHEMA), epoch_id, version)
 
     def _table_seen(self) -> str | None:
         """The version of the clean table that the aggregates reflect."""
