@@ -8,7 +8,8 @@ and Spark's checkpoint records source progress, so no row is lost or
 counted twice.
 """
 
+from fundmart.streaming.allotments import run_allotment_stream
 from fundmart.streaming.nav import run_nav_stream
 from fundmart.streaming.transactions import run_transaction_stream
 
-__all__ = ["run_nav_stream", "run_transaction_stream"]
+__all__ = ["run_allotment_stream", "run_nav_stream", "run_transaction_stream"]
