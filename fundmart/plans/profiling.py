@@ -24,12 +24,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: missing, distinct, padded and extreme values.
 
     Every cell becomes a row of its column and value, and equal ones are counted before they are
-    shuffled, so a value that fills a column costs one row a task. Lengths, padding and numbers
-    are then found once for each different value."""
+    shuffled, so a value that fills a column costs one row a task. A task keeps all different values
+    of its rows, so rows are dealt out first: file splits can hold many more. Lengths, padding and
+    numbers are then found once for each different value."""
     columns, cells = [], []
     for table, df in tables.items():
         columns += [(table, name, kind) for name, kind in df.dtypes]
-        cells.append(df.select(F.lit(table).alias("table_name"), F.explode(F.array(*(
+        cells.append(df.repartition(*df.columns).select(F.lit(table).alias("table_name"), F.explode(F.array(*(
             F.struct(F.lit(name).alias("column_name"), _as_text(df, name, kind).alias("value"))
             for name, kind in df.dtypes))).alias("cell")).select("table_name", "cell.*"))
     spark = cells[0].sparkSession

@@ -34,3 +34,7 @@ def test_rates_of_many_investors_solve_their_own_flows():
     for a, b, rate in zip(starts, ends + 1, rates):
         if b - a > 1:
             assert abs((flows[a:b] * (1 + rate) ** (-days[a:b] / 365)).sum()) < 1e-6
+
+
+def test_profiled_rows_are_dealt_out_before_values_are_counted(spark, plan):
+    assert "REPARTITION_BY_COL" in plan(profiling.profile_columns({"numbers": spark.range(9)}))
