@@ -38,3 +38,12 @@ def test_rates_of_many_investors_solve_their_own_flows():
 
 def test_profiled_rows_are_dealt_out_before_values_are_counted(spark, plan):
     assert "REPARTITION_BY_COL" in plan(profiling.profile_columns({"numbers": spark.range(9)}))
+
+
+def test_stored_facts_are_not_shuffled_again(spark, tmp_path):
+    schema = STAR_SCHEMAS["fact_aum"]
+    # All rows have one fund and day, but they come in three partitions.
+    rows = spark.range(0, 300, 1, 3).select(*(
+        F.lit(20240131 if f.name == "date_key" else 1).cast(f.dataType).alias(f.name) for f in schema.fields))
+    assert warehouse.store_star_table(spark, "fact_aum", rows, str(tmp_path)).count() == 300
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
