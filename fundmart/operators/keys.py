@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ranges are dealt to tasks by hash. With many for each, no task gets much more than its share.
+RANGES_PER_TASK = 32
+
+
 def _sum_up_to(df: DataFrame, lead: str, weight: Column, buckets: int) -> DataFrame:
     """Add ``__upto``, the sum of ``weight`` over rows whose unique, numeric
     ``lead`` is not larger than the row's own.
@@ -50,7 +54,7 @@ def assign_dense_keys(
     only these counts are split into ranges, and each value's rows are ranked on
     their own. They must fit a task, like a fund's daily prices."""
     if buckets is None:
-        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        buckets = RANGES_PER_TASK * max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     lead, *rest = order
     if not rest:
         keyed = _sum_up_to(df, lead, F.lit(1), buckets)

@@ -47,3 +47,14 @@ def test_stored_facts_are_not_shuffled_again(spark, tmp_path):
         F.lit(20240131 if f.name == "date_key" else 1).cast(f.dataType).alias(f.name) for f in schema.fields))
     assert warehouse.store_star_table(spark, "fact_aum", rows, str(tmp_path)).count() == 300
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_dense_keys_deal_rows_evenly(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keyed = assign_dense_keys(spark.range(80_000).withColumnRenamed("id", "line_no"), "key", ["line_no"])
+        assert keyed.where("key <> line_no + 1").isEmpty()
+        rows = [r["n"] for r in keyed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("key")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(rows) < 1.7 * 80_000 / 8
