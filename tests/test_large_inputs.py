@@ -58,3 +58,11 @@ def test_dense_keys_deal_rows_evenly(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(rows) < 1.7 * 80_000 / 8
+
+
+def test_differing_rows_are_counted_in_one_pass(spark, plan):
+    a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "x int")
+    b = spark.createDataFrame([(1,), (3,), (None,)], "x int")
+    differing = warehouse._differing(a, b)
+    assert differing.first()[0] == 3 and warehouse._differing(a, a).first()[0] == 0
+    assert plan(differing).count("Exchange hashpartitioning") == 1
