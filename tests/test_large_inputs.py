@@ -66,3 +66,11 @@ def test_differing_rows_are_counted_in_one_pass(spark, plan):
     differing = warehouse._differing(a, b)
     assert differing.first()[0] == 3 and warehouse._differing(a, a).first()[0] == 0
     assert plan(differing).count("Exchange hashpartitioning") == 1
+
+
+def test_first_lines_are_sorted_only_after_the_shuffle(spark, plan):
+    rows = spark.createDataFrame([], RAW_SCHEMAS["investor_transactions"])
+    text = plan(cleaning.first_line_per_transaction(spark.range(5).select(*(
+        F.col("id").cast("string").cast(f.dataType).alias(f.name) if f.name != "received_at" else F.current_timestamp().alias(f.name)
+        for f in rows.schema.fields))))
+    assert "Sort" in text and "Sort" not in text[text.index("Exchange"):]
