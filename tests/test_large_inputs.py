@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundmart import jobs
+from fundmart import jobs, storage
 from fundmart.operators import assign_dense_keys
 from fundmart.plans import cleaning, holdings, profiling, warehouse
 from fundmart.schemas import RAW_SCHEMAS, STAR_SCHEMAS
@@ -74,3 +74,10 @@ def test_first_lines_are_sorted_only_after_the_shuffle(spark, plan):
         F.col("id").cast("string").cast(f.dataType).alias(f.name) if f.name != "received_at" else F.current_timestamp().alias(f.name)
         for f in rows.schema.fields))))
     assert "Sort" in text and "Sort" not in text[text.index("Exchange"):]
+
+
+@pytest.mark.parametrize("job", [jobs.fund_profile_clustering])
+def test_models_are_fitted_on_stored_features(spark, small_dir, job, monkeypatch):
+    stored, copy = [], storage.stored_copy
+    monkeypatch.setattr(storage, "stored_copy", lambda df, name: stored.append(name) or copy(df, name))
+    assert job(spark, small_dir).count() and len(stored) == 1
