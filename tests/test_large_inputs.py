@@ -76,7 +76,7 @@ def test_first_lines_are_sorted_only_after_the_shuffle(spark, plan):
     assert "Sort" in text and "Sort" not in text[text.index("Exchange"):]
 
 
-@pytest.mark.parametrize("job", [jobs.fund_profile_clustering])
+@pytest.mark.parametrize("job", [jobs.fund_profile_clustering, jobs.redemption_propensity_model])
 def test_models_are_fitted_on_stored_features(spark, small_dir, job, monkeypatch):
     stored, copy = [], storage.stored_copy
     monkeypatch.setattr(storage, "stored_copy", lambda df, name: stored.append(name) or copy(df, name))
