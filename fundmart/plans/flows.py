@@ -8,12 +8,19 @@ rows; conditional sums replace pivots, so each report is one aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions import exact, utc_date
+from fundmart.operators import assign_dense_keys
 from fundmart.plans.cleaning import validate_transactions
 from fundmart.schemas import AMOUNT_SCALE, PURCHASE_TYPES, REDEMPTION_TYPE
+from fundmart.storage import stored_copy
 
 _TYPE_COLUMNS = (("SIP", "sip"), ("Lumpsum", "lumpsum"), ("Redemption", "redemption"))
 
@@ -302,23 +309,63 @@ def fund_baskets(txn: DataFrame) -> DataFrame:
             .groupBy("funds").agg(F.count(F.lit(1)).alias("investors")))
 
 
+def _common_buyers(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, for one fund, the investors who also hold each fund in the lists of ``others``.
+
+    Lists come a batch at a time, so only one number a fund is held."""
+    one, counts = None, np.zeros(0, np.int64)
+    for batch in rows:
+        others = batch["others"]
+        found = np.bincount(others.flatten(), np.repeat(batch["investors"], pc.list_value_length(others))).astype(np.int64)
+        if len(found) > len(counts):
+            found, counts = counts, found
+        counts[:len(found)] += found
+        one = batch["one"][0].as_py() if batch.num_rows else one
+    other = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), one, np.int64)), pa.array(other), pa.array(counts[other])],
+                                     names=["one", "other", "common"])
+
+
 def funds_held_together(baskets: DataFrame, least_common: int = 10) -> DataFrame:
     """Pairs of funds with at least ``least_common`` common buyers, from stored ``fund_baskets``.
 
     Investors with equal baskets are counted together, so the many who hold one or a few popular
-    funds cost one row. A basket has at most as many pairs as there are pairs of funds, and they
-    are summed up before they are shuffled."""
-    buyers = (baskets.select(F.explode("funds").alias("fund"), "investors")
-              .groupBy("fund").agg(F.sum("investors").alias("buyers")))
-    everyone = baskets.select(F.sum("investors")).scalar()
+    funds cost one row. The few investors with the largest baskets, fewer than ``least_common``,
+    make no pair on their own. Their baskets are not spread out into pairs but kept as one bit a
+    fund and investor, and are added to the pairs that others hold.
+
+    For all others, each fund gets the rest of every basket it is in, and counts the funds there.
+    Baskets begin with their rarest fund, so that a fund in most baskets gets short rests."""
+    investors = F.sum("investors")
+    everyone = baskets.select(investors).scalar()
+    sizes = baskets.groupBy(F.size("funds").alias("size")).agg(investors.alias("n")).orderBy(F.desc("size")).limit(least_common)
+    # At most as many rows as common buyers are asked for.
+    reached = sizes.withColumn("upto", F.sum("n").over(Window.orderBy(F.desc("size"))))
+    usual = F.coalesce(reached.where(F.col("upto") >= least_common).select(F.max("size")).scalar(), F.lit(0))
+
+    largest = (baskets.where(F.size("funds") > usual)
+               .select("funds", F.explode(F.sequence(F.lit(1), F.col("investors"))).alias("copy"))
+               .withColumn("bit", F.row_number().over(Window.orderBy("funds", "copy")) - 1)
+               .select(F.explode("funds").alias("fund"), F.expr("shiftleft(1L, bit)").alias("bit"))
+               .groupBy("fund").agg(F.sum("bit").alias("largest")))
+    buyers = baskets.select(F.explode("funds").alias("fund"), "investors").groupBy("fund").agg(investors.alias("buyers"))
+    funds = stored_copy(assign_dense_keys(buyers, "number", ["buyers", "fund"]).join(largest, "fund", "left")
+                        .fillna(0, ["largest"]), "funds_by_buyers")
+
+    # Joins with the list of funds, a few numbers for each, leave baskets and pairs where they are.
+    numbered = (baskets.where(F.size("funds") <= usual).withColumn("basket", F.monotonically_increasing_id())
+                .select("basket", "investors", F.explode("funds").alias("fund"))
+                .join(F.broadcast(funds.select("fund", F.col("number").cast("int"))), "fund")
+                .groupBy("basket", "investors").agg(F.sort_array(F.collect_list("number")).alias("funds")))
     rest = F.slice("funds", F.col("at") + 2, F.size("funds"))
-    pairs = (baskets.select("funds", "investors", F.posexplode("funds").alias("at", "amfi_code_a"))
-             .select("amfi_code_a", F.explode(rest).alias("amfi_code_b"), "investors")
-             .groupBy("amfi_code_a", "amfi_code_b").agg(F.sum("investors").alias("common_buyers"))
+    pairs = (numbered.select("funds", "investors", F.posexplode("funds").alias("at", "one"))
+             .select("one", rest.alias("others"), "investors").where(F.size("others") > 0)
+             .groupBy("one").applyInArrow(_common_buyers, "one long, other long, common long"))
+    for side in ("one", "other"):
+        pairs = pairs.join(F.broadcast(funds.select(F.col("number").alias(side), F.struct("fund", "buyers", "largest").alias(f"{side}_fund"))), side)
+    common = F.col("common") + F.bit_count(F.col("one_fund.largest").bitwiseAND(F.col("other_fund.largest")))
+    pairs = (pairs.select(F.least("one_fund", "other_fund").alias("a"), F.greatest("one_fund", "other_fund").alias("b"), common.alias("common_buyers"))
              .where(F.col("common_buyers") >= least_common))
-    for side in "ab":
-        pairs = pairs.join(buyers.select(F.col("fund").alias(f"amfi_code_{side}"), F.col("buyers").cast("double").alias(side)),
-                           f"amfi_code_{side}")
-    common = F.col("common_buyers")
-    return pairs.select("amfi_code_a", "amfi_code_b", "common_buyers", (common * 100.0 / F.col("a")).alias("pct_of_a"),
-                        (common * 100.0 / F.col("b")).alias("pct_of_b"), (common * everyone / (F.col("a") * F.col("b"))).alias("lift"))
+    common, a, b = F.col("common_buyers"), F.col("a.buyers").cast("double"), F.col("b.buyers").cast("double")
+    return pairs.select(F.col("a.fund").alias("amfi_code_a"), F.col("b.fund").alias("amfi_code_b"), "common_buyers",
+                        (common * 100.0 / a).alias("pct_of_a"), (common * 100.0 / b).alias("pct_of_b"), (common * everyone / (a * b)).alias("lift"))

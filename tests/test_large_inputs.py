@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundmart import jobs, storage
 from fundmart.operators import assign_dense_keys
-from fundmart.plans import cleaning, holdings, profiling, warehouse
+from fundmart.plans import cleaning, flows, holdings, profiling, warehouse
 from fundmart.schemas import RAW_SCHEMAS
 
 
@@ -72,3 +72,14 @@ def test_models_are_fitted_on_stored_features(spark, small_dir, job, monkeypatch
     stored, copy = [], storage.stored_copy
     monkeypatch.setattr(storage, "stored_copy", lambda df, name: stored.append(name) or copy(df, name))
     assert job(spark, small_dir).count() and len(stored) == 1
+
+
+def test_largest_baskets_count_without_being_spread_into_pairs(spark, plan):
+    """Nine investors hold nearly every fund. Only the pairs that a tenth holds too have ten common buyers."""
+    everything = list(range(1, 301))
+    baskets = [(everything, 2), *((everything[:-n], 1) for n in range(1, 8)), ([1, 2, 300], 1), ([2, 299], 1), ([5], 3)]
+    found = flows.funds_held_together(spark.createDataFrame(baskets, "funds array<bigint>, investors bigint"))
+    assert [tuple(r)[:3] for r in found.collect()] == [(1, 2, 10)]
+    assert found.first()["lift"] == pytest.approx(10 * 14 / (10 * 11))
+    text = plan(found)
+    assert "FlatMapGroupsInArrow" in text and "keys=[amfi_code_a" not in text
