@@ -96,7 +96,9 @@ class TransactionStream:
         touched_ids = batch.select("transaction_id").distinct()
         touched = reduce(DataFrame.unionByName, [
             state.read_near("table", merge.TABLE_SCHEMA, batch, ["transaction_id"])
-            .join(touched_ids, "transaction_id", "left_semi") for state in states])
+            .join(touched_ids, "transaction_id", "left_semi")
+            .select("transaction_id", "amfi_code", "transaction_date", "received_at", F.lit(state is states[-1]).alias("current"))
+            for state in states])
         self._update_aggregates(touched, states[-1].read("table", merge.TABLE_SCHEMA), epoch_id, version)
 
     def _table_seen(self) -> str | None:
@@ -108,6 +110,10 @@ class TransactionStream:
                            version: str) -> None:
         spark = self.spark
         v = storage.latest_version(spark, self.aggregates)
+        target = storage.new_version(spark, self.aggregates)
+        # All tables below start from these few columns, which are looked up once.
+        touched.write.parquet(f"{target}/_touched")
+        touched = spark.read.schema(touched.schema).parquet(f"{target}/_touched")
         days = touched.select("amfi_code", "transaction_date").distinct()
         months = touched.select(F.year("transaction_date").cast("int").alias("year"),
                                 F.month("transaction_date").cast("int").alias("month")).distinct()
@@ -115,9 +121,7 @@ class TransactionStream:
         fresh_sip = sip_monthly(clean.join(
             months, (F.year(clean["transaction_date"]) == months["year"])
             & (F.month(clean["transaction_date"]) == months["month"]), "left_semi"))
-        late = _flow_on_time(clean.join(touched.select("transaction_id").distinct(),
-                                        "transaction_id", "left_semi")).where(~F.col("on_time"))
-        target = storage.new_version(spark, self.aggregates)
+        late = _flow_on_time(touched.where("current")).where(~F.col("on_time"))
         if v is None:
             flows, sip, late_old = fresh_flows, fresh_sip, None
         else:
