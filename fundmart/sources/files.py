@@ -56,7 +56,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str,
                  partition_by: Mapping[str, str] | None = None) -> None:
     """Write each table as Parquet under ``folder/name``, replacing it."""
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         part = (partition_by or {}).get(name)
         if part:
             writer = writer.partitionBy(part)

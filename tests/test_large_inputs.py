@@ -59,6 +59,51 @@ def test_differing_rows_are_counted_in_one_pass(spark, plan):
     assert plan(differing).count("Exchange hashpartitioning") == 1
 
 
+def test_stored_star_is_compared_without_building_it_again(spark, monkeypatch):
+    """All rows are made up, for one fund."""
+    rows = {
+        "fund_master": [(1, 7, "Fund", "House", "ELSS", "Direct", None)],
+        "nav_history": [(i, 7, "Fund", f"2024-01-{i:02}", 10.0 + i) for i in range(1, 9)],
+        "investor_transactions": [(i, f"TXN{i}", "INV1", 7, "SIP", 5.0 * i, "2024-01-05", "Verified", None, None) for i in range(1, 9)],
+        "scheme_performance": [(1, 7, "2024-01-01", "1", "2", "3", 1.0, 60.0)],
+    }
+    feeds = {name: spark.createDataFrame(rows[name], RAW_SCHEMAS[name]) for name in rows}
+    compared, differing = [], warehouse._differing
+    monkeypatch.setattr(warehouse, "_differing", lambda a, b: compared.append(a.columns) or differing(a, b))
+    found = warehouse.star_round_trip(spark, feeds["fund_master"], cleaning.clean_feeds(feeds), storage.job_folder(spark, "test_trip"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("dim_fund", 1, 1, 0), ("dim_date", 8, 8, 0), ("fact_nav", 8, 8, 0), ("fact_transactions", 8, 8, 0),
+        ("fact_performance", 1, 1, 0), ("fact_aum", 1, 1, 0), ("sip_yoy_growth", 1, 1, 0)}
+    assert len(compared) == 1
+
+
+def test_digests_tell_tables_apart(spark):
+    def digest(*rows):
+        return spark.createDataFrame(rows, "x int, y int").agg(*warehouse._digest(["x", "y"])).first().asDict()
+    rows = [(1, 2), (1, 2), (None, 3)]
+    assert digest(*rows) == digest(*reversed(rows))
+    for other in ([(1, 2), (None, 3), (None, 3)], [(1, 2), (1, 2), (3, None)], [(1, 2), (2, 1), (None, 3)], rows[1:]):
+        assert digest(*other) != digest(*rows)
+    table = spark.createDataFrame(rows, "x int, y int")
+    found = warehouse._compared(spark, "t", digest(*rows[1:]), table, lambda: table.where("x = 1"))
+    assert tuple(found.first()) == ("t", 2, 3, 1)
+
+
+def test_keyed_transactions_are_written_as_they_were_dealt(spark, small_dir, monkeypatch, plan):
+    texts, write = [], warehouse.write_tables
+    monkeypatch.setattr(warehouse, "write_tables", lambda tables, *args: texts.extend(map(plan, tables.values())) or write(tables, *args))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        stored = jobs.build_fact_transactions(spark, small_dir)
+    finally:
+        spark.conf.set(merging, before)
+    assert len(texts) == 1 and "REPARTITION_BY_COL" not in texts[0]
+    counts = [r["count"] for r in stored.groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count().collect()]
+    assert len(counts) == 8 and max(counts) < 2 * sum(counts) / len(counts)
+
+
 def test_first_lines_are_sorted_only_after_the_shuffle(spark, plan):
     rows = spark.createDataFrame([], RAW_SCHEMAS["investor_transactions"])
     text = plan(cleaning.first_line_per_transaction(spark.range(5).select(*(
