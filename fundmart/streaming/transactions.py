@@ -2,9 +2,9 @@
 
 Every micro-batch is merged into the clean table by ``transaction_id``
 (``fundmart.plans.merge``), rejected rows go to the quarantine, and the two
-aggregates are kept current by recomputing only the groups the batch
-touched (the trade dates and months of its rows and of the rows they
-replaced) from the clean table. A row counts as on time when it arrived
+aggregates are kept current by adding the rows that the table gained and
+taking off those that they replaced, so stored rows that stay are neither
+joined nor shuffled. A row counts as on time when it arrived
 before 00:00 UTC a given number of days after its trade date (daily flows)
 or before 00:00 UTC on the 8th of the month after its trade month (SIP
 totals); late rows go to a side table. Days and months close when the
@@ -16,12 +16,10 @@ still change a closed group; the log then gets a further row for it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart import parts, storage
+from fundmart import storage
 from fundmart.functions import exact, utc_date
 from fundmart.plans import merge
 from fundmart.schemas import AMOUNT_SCALE, PURCHASE_TYPES, REDEMPTION_TYPE
@@ -47,33 +45,38 @@ CLOSING = {
 }
 
 
-def daily_flows(clean: DataFrame) -> DataFrame:
-    """On-time inflow, outflow, net flow and count per fund and trade date."""
+def _counted(name: str, count: Column) -> Column:
+    """``count`` of a row that the table has, and less than nothing for one that it lost (``current`` is false)."""
+    return F.when(F.col("current"), count).otherwise(-count).alias(name)
+
+
+def daily_flows(clean: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """On-time inflow, outflow, net flow and count per fund and trade date.
+
+    With ``before``, the flows so far, ``clean`` has only the rows that came or went since (``current``)."""
+    keys, sums = ["amfi_code", "transaction_date"], ["inflow", "outflow"]
     money = exact("amount", AMOUNT_SCALE)
-    on_time = _flow_on_time(clean).where("on_time")
-    agg = on_time.groupBy("amfi_code", "transaction_date").agg(
-        F.coalesce(F.sum(F.when(F.col("transaction_type").isin(*PURCHASE_TYPES), money)), F.lit(0))
-        .alias("i"),
-        F.coalesce(F.sum(F.when(F.col("transaction_type") == REDEMPTION_TYPE, money)), F.lit(0))
-        .alias("o"),
-        F.count(F.lit(1)).alias("num_txns"))
-    return agg.select("amfi_code", "transaction_date",
-                      F.col("i").cast("double").alias("inflow"),
-                      F.col("o").cast("double").alias("outflow"),
-                      (F.col("i") - F.col("o")).cast("double").alias("net_flow"), "num_txns")
-
-
-def sip_monthly(clean: DataFrame) -> DataFrame:
-    """On-time SIP total and count, and late count, per trade month."""
-    sip = _sip_on_time(clean.where(F.col("transaction_type") == "SIP"))
-    agg = sip.groupBy(F.year("transaction_date").cast("int").alias("year"),
-                      F.month("transaction_date").cast("int").alias("month")).agg(
-        F.coalesce(F.sum(F.when(F.col("on_time"), exact("amount", AMOUNT_SCALE))), F.lit(0))
-        .alias("t"),
-        F.count_if("on_time").alias("sip_count"),
-        F.count_if(~F.col("on_time")).alias("late_count"))
-    return agg.select("year", "month", F.col("t").cast("double").alias("sip_total"),
-                      "sip_count", "late_count")
+    rows = _flow_on_time(clean if "current" in clean.columns else clean.withColumn("current", F.lit(True))).where("on_time").select(
+        *keys, *(_counted(name, F.when(F.col("transaction_type").isin(*types), money).otherwise(0))
+                 for name, types in zip(sums, (PURCHASE_TYPES, [REDEMPTION_TYPE]))), _counted("num_txns", F.lit(1).cast("long")))
+    if before is not None:
+        rows = before.select(*keys, *(exact(name, AMOUNT_SCALE).alias(name) for name in sums), "num_txns").unionByName(rows)
+    agg = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in [*sums, "num_txns"])).where("num_txns > 0")
+    return agg.select(*keys, *(F.col(name).cast("double").alias(name) for name in sums),
+                      (F.col("inflow") - F.col("outflow")).cast("double").alias("net_flow"), "num_txns")
+
+
+def sip_monthly(clean: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """On-time SIP total and count, and late count, per trade month; ``before`` as in ``daily_flows``."""
+    sip = _sip_on_time((clean if "current" in clean.columns else clean.withColumn("current", F.lit(True))).where("transaction_type = 'SIP'"))
+    rows = sip.select(
+        F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month"),
+        _counted("sip_total", F.when(F.col("on_time"), exact("amount", AMOUNT_SCALE)).otherwise(0)),
+        _counted("sip_count", F.col("on_time").cast("long")), _counted("late_count", (~F.col("on_time")).cast("long")))
+    if before is not None:
+        rows = before.withColumn("sip_total", exact("sip_total", AMOUNT_SCALE)).unionByName(rows)
+    agg = rows.groupBy("year", "month").agg(*(F.sum(name).alias(name) for name in ("sip_total", "sip_count", "late_count")))
+    return agg.where("sip_count + late_count > 0").withColumn("sip_total", F.col("sip_total").cast("double"))
 
 
 class TransactionStream:
@@ -92,14 +95,8 @@ class TransactionStream:
             return
         # The aggregates know which table they were computed from. After a stop between the
         # two commits, the repeated batch finds them behind and brings them up to date.
-        states = [parts.snapshot(spark, self.table, v) for v in (seen, version) if v]
-        touched_ids = batch.select("transaction_id").distinct()
-        touched = reduce(DataFrame.unionByName, [
-            state.read_near("table", merge.TABLE_SCHEMA, batch, ["transaction_id"])
-            .join(touched_ids, "transaction_id", "left_semi")
-            .select("transaction_id", "amfi_code", "transaction_date", "received_at", F.lit(state is states[-1]).alias("current"))
-            for state in states])
-        self._update_aggregates(touched, states[-1].read("table", merge.TABLE_SCHEMA), epoch_id, version)
+        self._update_aggregates(merge.changed_rows(spark, self.table, seen, version),
+                                merge.current_table_with_lineage(spark, self.table), epoch_id, version)
 
     def _table_seen(self) -> str | None:
         """The version of the clean table that the aggregates reflect."""
@@ -112,30 +109,16 @@ class TransactionStream:
         v = storage.latest_version(spark, self.aggregates)
         target = storage.new_version(spark, self.aggregates)
         # All tables below start from these few columns, which are looked up once.
-        touched.write.parquet(f"{target}/_touched")
-        touched = spark.read.schema(touched.schema).parquet(f"{target}/_touched")
-        days = touched.select("amfi_code", "transaction_date").distinct()
-        months = touched.select(F.year("transaction_date").cast("int").alias("year"),
-                                F.month("transaction_date").cast("int").alias("month")).distinct()
-        fresh_flows = daily_flows(clean.join(days, ["amfi_code", "transaction_date"], "left_semi"))
-        fresh_sip = sip_monthly(clean.join(
-            months, (F.year(clean["transaction_date"]) == months["year"])
-            & (F.month(clean["transaction_date"]) == months["month"]), "left_semi"))
-        late = _flow_on_time(touched.where("current")).where(~F.col("on_time"))
-        if v is None:
-            flows, sip, late_old = fresh_flows, fresh_sip, None
-        else:
-            old_flows = spark.read.parquet(f"{v}/daily_flows")
-            old_sip = spark.read.parquet(f"{v}/sip_monthly")
-            flows = old_flows.join(days, ["amfi_code", "transaction_date"], "left_anti") \
-                .unionByName(fresh_flows)
-            sip = old_sip.join(months, ["year", "month"], "left_anti").unionByName(fresh_sip)
-            late_old = spark.read.parquet(f"{v}/late_rows")
-        late_rows = late.select("transaction_id", "amfi_code", "transaction_date", "received_at",
-                                F.lit(epoch_id).cast("long").alias("batch"))
-        if late_old is not None:
-            late_rows = late_old.join(touched.select("transaction_id").distinct(), "transaction_id",
-                                      "left_anti").unionByName(late_rows)
+        (touched.select("transaction_id", "amfi_code", "transaction_date", "transaction_type", "amount", "received_at", "current")
+         .write.option("compression", "zstd").parquet(f"{target}/_touched"))
+        touched = spark.read.parquet(f"{target}/_touched")
+        flows = daily_flows(touched, spark.read.parquet(f"{v}/daily_flows") if v else None)
+        sip = sip_monthly(touched, spark.read.parquet(f"{v}/sip_monthly") if v else None)
+        late_rows = _flow_on_time(touched.where("current")).where(~F.col("on_time")).select(
+            "transaction_id", "amfi_code", "transaction_date", "received_at", F.lit(epoch_id).cast("long").alias("batch"))
+        if v:
+            gone = touched.where(~F.col("current")).select("transaction_id").distinct()
+            late_rows = spark.read.parquet(f"{v}/late_rows").join(gone, "transaction_id", "left_anti").unionByName(late_rows)
         clock = clean.agg(F.max("received_at").alias("clock")).withColumn("table_version", F.lit(version))
         flows.write.mode("overwrite").parquet(f"{target}/daily_flows")
         sip.write.mode("overwrite").parquet(f"{target}/sip_monthly")
