@@ -64,10 +64,10 @@ def csv_rows(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
     folder = storage.job_folder(spark, "csv")
     (spark.read.option("lineSep", "\n").text(path)
      .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
-     .mapInArrow(_counted, LINE_SCHEMA).write.parquet(folder))
+     .mapInArrow(_counted, LINE_SCHEMA).write.option("compression", "zstd").parquet(folder))
     lines = spark.read.schema(LINE_SCHEMA).parquet(folder)
 
-    # One row for each split, so all of them together are few.
+    # One row for each split, so all of them together are few, and every task gets a copy.
     splits = lines.groupBy("file", "split").agg(
         F.max("rows").alias("n"), F.max("rows_if_inside").alias("n_if_inside"), (F.sum("quotes") % 2).alias("odd"))
     earlier = Window.orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +78,7 @@ def csv_rows(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
                       F.coalesce(F.sum("n").over(in_file), F.lit(0)).alias("before_in_file"),
                       F.dense_rank().over(Window.orderBy("file")).alias("headers")))
     begun = F.when(F.col("open") == 0, F.col("rows")).otherwise(F.col("rows_if_inside"))
-    placed = (lines.join(splits, ["file", "split"])
+    placed = (lines.join(F.broadcast(splits), ["file", "split"])
               .select("file", "split", "line", "quotes", "text", ((F.col("inside") + F.col("open")) % 2).alias("inside"),
                       (F.col("before") + begun - F.col("headers")).alias("row_no"),
                       (F.col("before_in_file") + begun == 1).alias("header")))

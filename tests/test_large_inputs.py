@@ -8,6 +8,8 @@ from fundmart import jobs, storage
 from fundmart.operators import assign_dense_keys
 from fundmart.plans import cleaning, flows, holdings, profiling, warehouse
 from fundmart.schemas import RAW_SCHEMAS
+from fundmart.sources import write_csv
+from fundmart.sources.delivered import csv_rows
 
 
 @pytest.fixture
@@ -77,6 +79,21 @@ def test_stored_star_is_compared_without_building_it_again(spark, monkeypatch):
     assert len(compared) == 1
 
 
+def test_lines_of_large_files_are_not_shuffled_to_number_them(spark, plan):
+    folder = storage.job_folder(spark, "test_csv")
+    write_csv(spark.range(9).selectExpr("id a", "'x' b"), folder)
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "-1")
+    try:
+        rows = csv_rows(spark, folder, ["a"])
+        text = plan(rows)
+        assert sorted(int(r.a) for r in rows.collect()) == list(range(9))
+    finally:
+        spark.conf.set(small, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_digests_tell_tables_apart(spark):
     def digest(*rows):
         return spark.createDataFrame(rows, "x int, y int").agg(*warehouse._digest(["x", "y"])).first().asDict()
