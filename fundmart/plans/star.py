@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -202,11 +203,10 @@ def constraint_violations(star: Star, stored: Star | None = None, last_keys: Map
     ``last_keys`` are the largest stored surrogate keys, which new ones must exceed.
 
     Each table is checked by one aggregate: not-null, positive and
-    allowed-value rules are conditional counts; a uniqueness rule counts
-    rows with the key present minus the exact number of distinct keys (the
-    rows beyond the first of each repeated value); a foreign-key rule counts
+    allowed-value rules are conditional counts; a foreign-key rule counts
     non-null keys that found no dimension row in a left join to the
-    dimension's key column (joined by size, like every dimension)."""
+    dimension's key column (joined by size, like every dimension).
+    Uniqueness rules have a pass of their own (``_repeated``)."""
     parts = [table_violations(star, name, stored, last_keys) for name in STAR_SCHEMAS]
     out = parts[0]
     for p in parts[1:]:
@@ -217,17 +217,8 @@ def constraint_violations(star: Star, stored: Star | None = None, last_keys: Map
 def table_violations(star: Star, name: str, stored: Star | None = None, last_keys: Mapping[str, int] = {}) -> DataFrame:
     """``constraint_violations`` of one table."""
     df = getattr(star, name)
+    unique = [_repeated(df, name, cols, stored, last_keys) for cols in UNIQUE[name]]
     rules = {f"not_null:{c}": f"count_if({c} IS NULL)" for c in NOT_NULL[name]}
-    for cols in UNIQUE[name]:
-        present, key = " AND ".join(f"{c} IS NOT NULL" for c in cols), ", ".join(cols)
-        repeated = f"count_if({present}) - count(DISTINCT {key})"
-        if cols == (SURROGATE_KEYS[name],) and name in last_keys:
-            repeated += f" + count_if({key} <= {last_keys[name]})"
-        elif stored:
-            flag = "__stored_" + "_".join(cols)
-            df = df.join(getattr(stored, name).selectExpr(*cols, f"true AS {flag}").distinct(), list(cols), "left")
-            repeated += f" + count_if({flag})"
-        rules["unique:" + ",".join(cols)] = repeated
     rules |= {f"positive:{c}": f"count_if({c} <= 0)" for c in POSITIVE.get(name, ())}
     rules |= {f"allowed:{c}": f"count_if({c} NOT IN {allowed})" for c, allowed in ALLOWED.get(name, ())}
     for key, dim in FOREIGN_KEYS if name.startswith("fact_") else ():
@@ -235,10 +226,25 @@ def table_violations(star: Star, name: str, stored: Star | None = None, last_key
         df = df.join(rows.selectExpr(key, f"true AS __known_{key}").distinct(), key, "left")
         rules[f"foreign_key:{key}"] = f"count_if({key} IS NOT NULL AND __known_{key} IS NULL)"
     wide = df.selectExpr(*[f"{count} AS `{rule}`" for rule, count in rules.items()])
-    return (wide.unpivot([], [f"`{rule}`" for rule in rules], "rule", "violations")
+    return (reduce(DataFrame.unionByName, unique, wide.unpivot([], [f"`{rule}`" for rule in rules], "rule", "violations"))
             .select(F.lit(name).alias("table_name"), "rule", "violations"))
 
 
+def _repeated(df: DataFrame, name: str, cols: tuple[str, ...], stored: Star | None, last_keys: Mapping[str, int]) -> DataFrame:
+    """The violations of one uniqueness rule: rows beyond the first of each value, and rows whose value is stored.
+
+    Only the rule's columns are dealt, by value, and sorted there. Nearly every value is a new one, so
+    hash tables of distinct values would be larger than the rows and outgrow a task's memory."""
+    rows, known = df.select(*cols).dropna(), "false"
+    if cols == (SURROGATE_KEYS[name],) and name in last_keys:
+        known = f"{cols[0]} <= {last_keys[name]}"
+    elif stored:
+        rows, known = rows.join(getattr(stored, name).selectExpr(*cols, "true AS __stored").distinct(), list(cols), "left"), "__stored"
+    place = F.row_number().over(Window.partitionBy(*cols).orderBy(*cols))
+    return rows.withColumn("__place", place).selectExpr(
+        f"'unique:{','.join(cols)}' AS rule", f"count_if(__place > 1) + count_if({known}) AS violations")
+
+
 def orphan_codes(master: DataFrame, cleaned: dict[str, CleanedFeed]) -> DataFrame:
     """Fund codes in the clean feeds that the master does not know, with the
     number of clean rows holding each. Rows are counted per code map-side

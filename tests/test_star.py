@@ -1,11 +1,13 @@
 import datetime as dt
+import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundmart import storage
 from fundmart.plans import cleaning, reports, warehouse
-from fundmart.plans.star import build_star, constraint_violations
+from fundmart.plans.star import build_star, constraint_violations, table_violations
 from fundmart.schemas import RAW_SCHEMAS
 from fundmart.sources import load_feed, load_feeds
 
@@ -39,6 +41,19 @@ def test_no_violations_on_the_feeds(spark, small_dir):
     assert len({(r["table_name"], r["rule"]) for r in rows}) == len(rows)
 
 
+def test_repeated_values_are_counted_without_tables_of_distinct_ones(spark, small_dir):
+    feeds = load_feeds(spark, small_dir)
+    star = build_star(feeds["fund_master"], _cleaned(feeds))
+    # Made-up repeats: three more copies of one transaction, and one whose id is missing.
+    row = star.fact_transactions.where("transaction_key = 1")
+    copies = row.unionByName(row).unionByName(row).unionByName(row.withColumns({"transaction_id": F.lit(None), "transaction_key": F.lit(-1)}))
+    found = table_violations(replace(star, fact_transactions=star.fact_transactions.unionByName(copies)), "fact_transactions")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*transaction_id", plan)
+    assert {r.rule: r.violations for r in found.collect() if r.violations} == {
+        "unique:transaction_key": 3, "unique:transaction_id": 3, "not_null:transaction_id": 1}
+
+
 def test_broken_input_fails_before_publishing(spark, small_dir):
     feeds = load_feeds(spark, small_dir)
     # Made-up rows: a fund code the master does not know and an AUM of 0.
