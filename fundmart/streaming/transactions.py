@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart import storage
+from fundmart import parts, storage
 from fundmart.functions import exact, utc_date
 from fundmart.plans import merge
 from fundmart.schemas import AMOUNT_SCALE, PURCHASE_TYPES, REDEMPTION_TYPE
@@ -118,7 +118,7 @@ class TransactionStream:
             "transaction_id", "amfi_code", "transaction_date", "received_at", F.lit(epoch_id).cast("long").alias("batch"))
         if v:
             gone = touched.where(~F.col("current")).select("transaction_id").distinct()
-            late_rows = spark.read.parquet(f"{v}/late_rows").join(gone, "transaction_id", "left_anti").unionByName(late_rows)
+            late_rows = parts.matching(spark.read.parquet(f"{v}/late_rows"), gone, "left_anti").unionByName(late_rows)
         clock = clean.agg(F.max("received_at").alias("clock")).withColumn("table_version", F.lit(version))
         flows.write.mode("overwrite").parquet(f"{target}/daily_flows")
         sip.write.mode("overwrite").parquet(f"{target}/sip_monthly")
