@@ -5,21 +5,26 @@ stored yet and rows of the four facts, with keys that continue from the largest
 Every rule is checked on the new rows against all stored ones before the version is committed
 beside the earlier ones. So a month reaches all tables or none, and stored files never change.
 Each version also holds a log of what it added. A rerun after a stop reads there which months
-are done."""
+are done.
+
+A month's rows are compared only with stored rows that could repeat them: prices, returns and assets of
+the same dates, and transactions whose ids are found more than once when many months are appended. So
+the work for a month does not grow with the months before it."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmart import storage
 from fundmart.plans.cleaning import CleanedFeed
 from fundmart.plans.star import (
-    SURROGATE_KEYS, Star, dim_date, dim_fund, fact_aum, fact_nav, fact_performance, fact_transactions, table_violations,
+    SURROGATE_KEYS, UNIQUE, Star, dim_date, dim_fund, fact_aum, fact_nav, fact_performance, fact_transactions, table_violations,
 )
 from fundmart.plans.warehouse import RECORD_COLUMNS, ConstraintError
 from fundmart.schemas import STAR_SCHEMAS, STAR_TABLES
@@ -49,9 +54,15 @@ def _commit(spark: SparkSession, folder: str, month: dt.date | None, tables: Map
         tables.get(name, spark.createDataFrame([], STAR_SCHEMAS[name])).write.parquet(f"{version}/{name}")
 
     def check(name: str) -> tuple[list, tuple]:
-        key = SURROGATE_KEYS[name]
-        added = getattr(new, name).agg(F.count("*"), F.min(key), F.max(key)).first()
-        return table_violations(new, name, stored, last_keys).where("violations > 0").collect() if added[0] else [], (month, name, *added)
+        key, rows = SURROGATE_KEYS[name], getattr(new, name)
+        day = "date_key" if "date_key" in rows.columns else "NULL"
+        *added, first, last = rows.selectExpr(key, f"{day} AS day").agg(F.count("*"), F.min(key), F.max(key), F.min("day"), F.max("day")).first()
+        if not added[0]:
+            return [], (month, name, *added)
+        near = stored
+        if stored and ("fund_key", "date_key") in UNIQUE[name]:
+            near = replace(stored, **{name: getattr(stored, name).where(F.col("date_key").between(first, last))})
+        return table_violations(new, name, near, last_keys).where("violations > 0").collect(), (month, name, *added)
 
     # The tables are small jobs that need not wait for each other.
     with ThreadPoolExecutor(len(STAR_TABLES)) as pool:
@@ -72,9 +83,12 @@ def start_star(spark: SparkSession, master: DataFrame, folder: str) -> None:
 
 
 def append_month(spark: SparkSession, folder: str, month: dt.date, nav: DataFrame, transactions: DataFrame,
-                 performance: DataFrame) -> None:
+                 performance: DataFrame, repeated: DataFrame | None = None) -> None:
     """Append one month's clean rows to the stored star, unless that month is in it.
 
+    ``repeated`` has every ``transaction_id`` that the month could share with stored rows, from
+    ``repeated_ids``. Without it, the month's ids are compared with all stored ones.
+
     Columns are matched by name, and a flag that the rows come without is 0. If a rule is broken,
     by the new rows alone or together with stored ones, nothing changes and ``ConstraintError``
     is raised."""
@@ -89,9 +103,18 @@ def append_month(spark: SparkSession, folder: str, month: dt.date, nav: DataFram
     facts = {"fact_nav": fact_nav(nav, stored.dim_fund), "fact_transactions": fact_transactions(transactions, stored.dim_fund),
              "fact_performance": fact_performance(performance, stored.dim_fund), "fact_aum": fact_aum(performance, stored.dim_fund)}
     facts = {name: df.withColumn(SURROGATE_KEYS[name], F.col(SURROGATE_KEYS[name]) + last_keys[name]) for name, df in facts.items()}
+    if repeated is not None:
+        stored = replace(stored, fact_transactions=stored.fact_transactions.join(repeated, "transaction_id", "left_semi"))
     _commit(spark, folder, month, {"dim_date": new_dates, **facts}, stored, last_keys)
 
 
+def repeated_ids(stored: DataFrame, coming: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` that is there more than once in the stored rows and those to come, taken together."""
+    ids = stored.select("transaction_id").unionByName(coming.select("transaction_id"))
+    place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("transaction_id"))
+    return ids.withColumn("place", place).where("place = 2").select("transaction_id")
+
+
 def append_months(spark: SparkSession, master: DataFrame, cleaned: Mapping[str, CleanedFeed], folder: str) -> DataFrame:
     """Append all months of the clean feeds that the star under ``folder`` lacks, oldest first.
 
@@ -106,6 +129,10 @@ def append_months(spark: SparkSession, master: DataFrame, cleaned: Mapping[str,
     months = set()
     for df in feeds.values():
         months |= {row[0] for row in df.select("month").distinct().collect()}
-    for month in sorted(months - {row[0] for row in append_log(spark, folder).select("month").distinct().collect()}):
-        append_month(spark, folder, month, *(feeds[name].where(F.col("month") == month).drop("month") for name in RECORD_COLUMNS))
+    pending = sorted(months - {row[0] for row in append_log(spark, folder).select("month").distinct().collect()})
+    if pending:
+        coming = feeds["investor_transactions"].where(F.col("month").isin(pending))
+        repeated = storage.stored_copy(repeated_ids(read_appended(spark, folder).fact_transactions, coming), "repeated_ids")
+    for month in pending:
+        append_month(spark, folder, month, *(feeds[name].where(F.col("month") == month).drop("month") for name in RECORD_COLUMNS), repeated)
     return append_log(spark, folder)
